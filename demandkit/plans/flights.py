@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators import features as feat
 from demandkit.operators import relational
-from demandkit.operators import sampling
+from demandkit.operators import models, sampling, stats
 from demandkit.session import work_path
 from demandkit.sources import flights as src
 
@@ -228,3 +231,90 @@ def delay_tree(spark: SparkSession, folder: str, out_path: str | None = None, se
                        F.count(F.lit(1)).alias("n"))
     error.write.mode("overwrite").json(f"{out_path}/test_error")
     return scored
+
+
+def pearson_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of departure and arrival delay over flights with both."""
+    rows = _raw(spark, folder).dropna(subset=["dep_delay", "arr_delay"])
+    return stats.pearson_pair(rows, "dep_delay", "arr_delay")
+
+
+PEARSON_PAIR_SQL = """
+SELECT count(*) AS n,
+       CASE WHEN stddev_samp(dep_delay) > 0 AND stddev_samp(arr_delay) > 0
+            THEN covar_samp(dep_delay, arr_delay) / (stddev_samp(dep_delay) * stddev_samp(arr_delay)) END AS pearson
+FROM flight_legs WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL
+"""
+
+REGRESSORS = ["dep_delay", "sched_elapsed", "distance"]
+
+
+def regression_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights with arrival delay and the three regressors all present."""
+    return models.with_vector(_raw(spark, folder).dropna(subset=["arr_delay", *REGRESSORS]), REGRESSORS)
+
+
+def linear_regression(spark: SparkSession, folder: str, reg_param: float = 0.0,
+                      elastic_net: float = 0.0) -> DataFrame:
+    """Least-squares fit of arrival delay with intercept; one row per coefficient.
+
+    With no penalty the normal-equation solver gives the exact least-squares
+    solution from one distributed pass of sufficient statistics.
+    """
+    solver = "normal" if elastic_net == 0.0 else "auto"
+    lr = LinearRegression(labelCol="arr_delay", regParam=reg_param, elasticNetParam=elastic_net,
+                          fitIntercept=True, solver=solver, standardization=False)
+    model = lr.fit(regression_rows(spark, folder))
+    terms = [("intercept", float(model.intercept))] + [
+        (name, float(w)) for name, w in zip(REGRESSORS, model.coefficients.toArray())]
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+def tune_holdout(spark: SparkSession, folder: str, out_path: str | None = None, seed: int = SEED) -> DataFrame:
+    """Choose regularisation, intercept and elastic-net mixing on an 80/20 holdout by lowest RMSE.
+
+    The twelve settings are fit on the seeded 80% and scored on the rest in
+    parallel; the best setting (first listed on ties) is refit on all rows
+    and saved under ``out_path``.
+    """
+    out_path = out_path or work_path(spark, "tuned_regression")
+    base = regression_rows(spark, folder)
+    rows = base.withColumn("_val", sampling.uniform(seed, base.columns[:17], "holdout") >= 0.8).cache()
+    lr = LinearRegression(labelCol="arr_delay")
+    grid = (ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.01]).addGrid(lr.fitIntercept, [True, False])
+            .addGrid(lr.elasticNetParam, [0.0, 0.5, 1.0]).build())
+    train, valid = rows.where(~F.col("_val")), rows.where(F.col("_val"))
+    evaluator = RegressionEvaluator(labelCol="arr_delay", metricName="rmse")
+    fitted = [(pm, lr.copy(pm).fit(train)) for pm in grid]
+    results = [(float(pm[lr.regParam]), bool(pm[lr.fitIntercept]), float(pm[lr.elasticNetParam]),
+                float(evaluator.evaluate(m.transform(valid)))) for pm, m in fitted]
+    best_i = min(range(len(results)), key=lambda i: (results[i][3], i))
+    lr.copy(grid[best_i]).fit(rows).write().overwrite().save(f"{out_path}/model")
+    rows.unpersist()
+    return spark.createDataFrame([(*r, i == best_i) for i, r in enumerate(results)],
+                                 "reg_param double, fit_intercept boolean, elastic_net double, rmse double, best boolean")
+
+
+def encode_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark carrier, origin and distance categorical (and the delay as label) and encode the marked columns."""
+    table = _raw(spark, folder).select("carrier", "origin", "distance", "dep_delay")
+    marked = feat.mark(table, enum_cols=["carrier", "origin", "distance", "dep_delay"], label_cols=["dep_delay"])
+    return feat.encode_by_metadata(marked)
+
+
+ENCODE_BY_METADATA_SQL = """
+WITH base AS (SELECT carrier, origin, distance, dep_delay FROM flight_legs
+              WHERE carrier IS NOT NULL AND origin IS NOT NULL AND distance IS NOT NULL),
+ci AS (SELECT carrier, CAST(row_number() OVER (ORDER BY count(*) DESC, carrier) - 1 AS DOUBLE) AS idx FROM base GROUP BY carrier),
+oi AS (SELECT origin, CAST(row_number() OVER (ORDER BY count(*) DESC, origin) - 1 AS DOUBLE) AS idx FROM base GROUP BY origin),
+di AS (SELECT distance, CAST(row_number() OVER (ORDER BY count(*) DESC, distance) - 1 AS DOUBLE) AS idx FROM base GROUP BY distance),
+k AS (SELECT (SELECT count(*) FROM ci) AS kc, (SELECT count(*) FROM oi) AS ko, (SELECT count(*) FROM di) AS kd)
+SELECT ci.idx AS carrier_index,
+       list_transform(range(0, k.kc), lambda j: CASE WHEN j = CAST(ci.idx AS BIGINT) THEN 1.0 ELSE 0.0 END) AS carrier_vector,
+       oi.idx AS origin_index,
+       list_transform(range(0, k.ko), lambda j: CASE WHEN j = CAST(oi.idx AS BIGINT) THEN 1.0 ELSE 0.0 END) AS origin_vector,
+       di.idx AS distance_index,
+       list_transform(range(0, k.kd), lambda j: CASE WHEN j = CAST(di.idx AS BIGINT) THEN 1.0 ELSE 0.0 END) AS distance_vector,
+       b.dep_delay
+FROM base b JOIN ci USING (carrier) JOIN oi USING (origin) JOIN di USING (distance), k
+"""

@@ -60,3 +60,40 @@ def test_delay_tree_beats_minority_share(spark):
     err = scored.where("label != prediction").count() / n
     ones = scored.where("label = 1").count() / n
     assert err < min(ones, 1 - ones)
+
+
+EXTRA = [
+    ("pearson_pair", flights.pearson_pair, flights.PEARSON_PAIR_SQL),
+    ("encode_by_metadata", flights.encode_by_metadata, flights.ENCODE_BY_METADATA_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", EXTRA, ids=[c[0] for c in EXTRA])
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_more_matches_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), sql, folder)
+
+
+def test_linear_regression_is_least_squares(spark, sf001):
+    import numpy as np
+    rows = flights.regression_rows(spark, sf001).select("arr_delay", *flights.REGRESSORS).collect()
+    y = np.array([r[0] for r in rows])
+    x = np.array([[1.0, *r[1:]] for r in rows], dtype=float)
+    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    got = {r["term"]: r["coefficient"] for r in flights.linear_regression(spark, sf001).collect()}
+    for name, b in zip(["intercept", *flights.REGRESSORS], beta):
+        assert got[name] == pytest.approx(b, rel=1e-6, abs=1e-9)
+
+
+def test_tune_holdout_picks_lowest(spark, sf001):
+    out = flights.tune_holdout(spark, sf001).collect()
+    assert len(out) == 12 and sum(r["best"] for r in out) == 1
+    assert [r for r in out if r["best"]][0]["rmse"] == min(r["rmse"] for r in out)
+
+
+def test_encode_by_metadata_rejects_bad_types(spark):
+    from demandkit.operators import features as feat
+    df = spark.createDataFrame([([1],)], "a array<int>")
+    with pytest.raises(TypeError):
+        feat.encode_by_metadata(feat.mark(df, ["a"]))
