@@ -51,7 +51,7 @@ def one_hot_array(index: Column | str, size: Column | int) -> Column:
 
 def one_hot_encode(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """``<column>_index`` by frequency (ties by value) and ``<column>_vector`` keeping every category."""
-    index = frequency_index(df, column).cache()
+    index = frequency_index(df, column)
     k = index.count()
     coded = df.join(bounded_broadcast(index.select(column, F.col("index").alias(f"{column}_index"))), column, "left")
     return coded.select(*keep, f"{column}_index", one_hot_array(f"{column}_index", k).alias(f"{column}_vector"))
@@ -89,7 +89,7 @@ def encode_by_metadata(df: DataFrame) -> DataFrame:
     names = [f.name for f in marked]
     out = df.dropna(subset=names) if names else df
     for name in names:
-        index = frequency_index(out, name).cache()
+        index = frequency_index(out, name)
         k = index.count()
         out = out.join(bounded_broadcast(index.select(name, F.col("index").alias(f"{name}_index"))), name, "left")
         out = out.withColumn(f"{name}_vector", one_hot_array(f"{name}_index", k))

@@ -6,6 +6,9 @@ per ten-minute slot, city-wide or per start district.
 
 Scale notes
 -----------
+* Derived lookup tables (for example traffic per district slot) are not
+  forced into a broadcast: adaptive query execution measures them at run
+  time and switches to a broadcast join only when they are small.
 * Every aggregation is a hash aggregate with a partial (map-side) step, so a
   district holding a large share of the rows never lands whole in one task.
 * Distinct counts are two-level aggregates keyed by ``order_id`` first, which
@@ -262,9 +265,9 @@ def flatten_orders(current: DataFrame, districts: DataFrame, poi: DataFrame,
     partitioned writes.
     """
     lookup = bounded_broadcast(districts.select("district_hash", "district_id"))
-    slot_levels = bounded_broadcast(
-        latest_traffic_per_slot(traffic).select("district_hash", "day", "slot", "tj_level")
-    )
+    # The per-slot traffic table grows with districts and days; adaptive
+    # execution broadcasts it only when its measured size is small.
+    slot_levels = latest_traffic_per_slot(traffic).select("district_hash", "day", "slot", "tj_level")
     w = bounded_broadcast(weather_slots.select("day", "slot", "weather", "temperature", "pm25"))
     facility = bounded_broadcast(poi.select("district_hash", "poi_class"))
 

@@ -453,9 +453,9 @@ def flat_orders(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_orders(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """One wide row per current order; written partitioned by day and returned read back."""
     out_path = out_path or work_path(spark, "flat_orders")
-    src.write_partitioned(flat_orders(spark, folder), out_path)
-    cols = [c for c in flat_orders(spark, folder).columns if c != "day"]
-    return spark.read.parquet(out_path).select(*cols)
+    flat = flat_orders(spark, folder)
+    src.write_partitioned(flat, out_path)
+    return spark.read.parquet(out_path).select(*[c for c in flat.columns if c != "day"])
 
 
 FLATTEN_ORDERS_SQL = "WITH " + VALID_ORDERS_SQL + "," + CURRENT_ORDERS_SQL + "," + TRAFFIC_SQL + "," + WEATHER_SQL + r""",

@@ -109,6 +109,7 @@ def run_gaps(spark: SparkSession, source: str, districts: DataFrame, facts_path:
         .start()
     )
     query.awaitTermination()
+    lookup.unpersist()
 
 
 __all__ = ["run_ingest", "run_gaps", "table_exists", "RAW_ORDER_SCHEMA"]
