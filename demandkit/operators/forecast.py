@@ -143,3 +143,44 @@ def regression_forecast(features: DataFrame, test_day: datetime.date, reg_param:
 def rmse_of(preds: DataFrame, actual: str, predicted: str) -> Column:
     """Root mean squared error aggregate."""
     return F.sqrt(F.avg(F.pow(F.col(actual) - F.col(predicted), 2)))
+
+
+def neural_forecast(features: DataFrame, test_day: datetime.date, hidden: tuple[int, ...] = (32, 16),
+                    max_iter: int = 100, seed: int = 1234):
+    """Feed-forward neural network forecast of demand and supply for rows on or after ``test_day``.
+
+    Spark ML's only neural network is the multilayer perceptron classifier,
+    so each target's count is its class: the output layer has one unit per
+    count from 0 to the largest count seen in training, and the forecast is
+    the expected count under the predicted class probabilities.  Inputs are
+    the regression inputs, standardised.  Returns ``(predictions, models)``.
+    """
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import vector_to_array
+
+    frame = model_frame(features, test_day)
+    frame = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="x").transform(frame.withColumn(
+        "weather", F.col("weather").cast("double")).withColumn("level1_roads", F.col("level1_roads").cast("double")))
+    train = frame.where(F.col("day") < F.lit(test_day)).cache()
+    test = frame.where(F.col("day") >= F.lit(test_day))
+    top = train.agg(F.max("demand"), F.max("supply")).head()
+    fitted = {}
+    for target, largest in zip(("demand", "supply"), top):
+        classes = int(largest or 0) + 1
+        mlp = MultilayerPerceptronClassifier(
+            layers=[len(MODEL_INPUTS), *hidden, max(classes, 2)], maxIter=max_iter, seed=seed, blockSize=128,
+            featuresCol="z", labelCol=f"{target}_class", probabilityCol=f"p_{target}",
+            predictionCol=f"c_{target}", rawPredictionCol=f"r_{target}")
+        pipeline = Pipeline(stages=[StandardScaler(inputCol="x", outputCol="z", withMean=True, withStd=True), mlp])
+        fitted[target] = pipeline.fit(train.withColumn(f"{target}_class", F.col(target).cast("double")))
+        test = fitted[target].transform(test).drop("z")
+    train.unpersist()
+
+    def expected(col: str) -> Column:
+        probs = vector_to_array(F.col(col))
+        return F.aggregate(F.transform(probs, lambda p, i: p * i), F.lit(0.0), lambda acc, v: acc + v)
+
+    out = test.select("district_id", "day", "slot", "demand", "supply",
+                      expected("p_demand").alias("pred_demand"), expected("p_supply").alias("pred_supply"))
+    return out, fitted

@@ -58,14 +58,34 @@ def forecast_demand_supply(spark: SparkSession, folder: str, test_day: datetime.
     preds, fitted = fc.regression_forecast(features, test_day)
     for target, model in fitted.items():
         model.write().overwrite().save(f"{out_path}/model_{target}")
-    base = fc.baseline_forecast(features, test_day)
+    _report(spark, preds, fc.baseline_forecast(features, test_day), f"{out_path}/test_error")
+    return preds
+
+
+def forecast_neural_network(spark: SparkSession, folder: str, test_day: datetime.date | None = None,
+                            out_path: str | None = None) -> DataFrame:
+    """Neural-network forecast of demand and supply for the held-out days (default: the last order day).
+
+    The fitted networks are saved under ``out_path`` and the test RMSE is
+    written beside the historical-mean baseline's.
+    """
+    out_path = out_path or work_path(spark, "neural_forecast")
+    features, _, last = feature_table(spark, folder)
+    test_day = test_day or last
+    features = features.checkpoint()
+    preds, fitted = fc.neural_forecast(features, test_day)
+    for target, model in fitted.items():
+        model.write().overwrite().save(f"{out_path}/model_{target}")
+    _report(spark, preds, fc.baseline_forecast(features, test_day), f"{out_path}/test_error")
+    return preds
+
+
+def _report(spark: SparkSession, preds: DataFrame, base: DataFrame, path: str) -> None:
     model_err = preds.agg(fc.rmse_of(preds, "demand", "pred_demand"), fc.rmse_of(preds, "supply", "pred_supply")).head()
     base_err = base.agg(fc.rmse_of(base, "demand", "pred_demand"), fc.rmse_of(base, "supply", "pred_supply")).head()
     report = [("model", "demand", model_err[0]), ("model", "supply", model_err[1]),
               ("baseline", "demand", base_err[0]), ("baseline", "supply", base_err[1])]
-    spark.createDataFrame(report, "forecaster string, target string, rmse double") \
-        .write.mode("overwrite").json(f"{out_path}/test_error")
-    return preds
+    spark.createDataFrame(report, "forecaster string, target string, rmse double").write.mode("overwrite").json(path)
 
 
 SLOT_FEATURES_SQL = ("WITH " + rides_plans.VALID_ORDERS_SQL + "," + rides_plans.GAPS_SQL + "," + rides_plans.TRAFFIC_SQL

@@ -34,3 +34,13 @@ def test_model_not_worse_than_baseline(spark, sf):
     assert preds.where((F.col("pred_demand") < 0) | (F.col("pred_supply") < 0)).count() == 0
     assert preds.count() == base.count()
     assert m <= 1.05 * b
+
+
+def test_neural_forecast_laws(spark, sf001):
+    preds = forecast.forecast_neural_network(spark, sf001).cache()
+    base = forecast.forecast_baseline(spark, sf001)
+    assert preds.count() == base.count()
+    assert preds.where((F.col("pred_demand") < 0) | (F.col("pred_supply") < 0)).count() == 0
+    m = preds.agg(fc.rmse_of(preds, "demand", "pred_demand")).head()[0]
+    b = base.agg(fc.rmse_of(base, "demand", "pred_demand")).head()[0]
+    assert m <= 1.1 * b
