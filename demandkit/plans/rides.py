@@ -45,8 +45,8 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return src.valid_orders(read_table(spark, folder, "ride_requests"))
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return src.clean_orders(read_table(spark, folder, "ride_requests"))
+def _clean(spark: SparkSession, folder: str, legacy: bool = False) -> DataFrame:
+    return src.clean_orders(read_table(spark, folder, "ride_requests"), legacy)
 
 
 def _districts(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,9 +307,12 @@ SELECT * FROM ride_requests WHERE driver_id IS NOT NULL AND driver_id <> 'NULL'
 """
 
 
-def district_slot_gap(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: distinct requests, answered requests and gap per start district and slot."""
-    return ops.district_slot_gap(_clean(spark, folder), _districts(spark, folder))
+def district_slot_gap(spark: SparkSession, folder: str, legacy: bool = False) -> DataFrame:
+    """Flagship: distinct requests, answered requests and gap per start district and slot.
+
+    ``legacy=True`` uses the legacy slot numbering (12-hour reading, first slot 0).
+    """
+    return ops.district_slot_gap(_clean(spark, folder, legacy), _districts(spark, folder))
 
 
 GAPS_SQL = r"""
@@ -331,6 +334,13 @@ SELECT * FROM gaps
 """
 
 
+LEGACY_DISTRICT_SLOT_GAP_SQL = DISTRICT_SLOT_GAP_SQL.replace(
+    "CAST((hour(order_ts) * 60 + minute(order_ts)) // 10 + 1 AS INTEGER) AS slot",
+    "CAST(CASE WHEN (CASE WHEN hour(order_ts) = 12 THEN 0 ELSE hour(order_ts) END * 60 + minute(order_ts)) // 10 = 0"
+    " THEN 0 ELSE (CASE WHEN hour(order_ts) = 12 THEN 0 ELSE hour(order_ts) END * 60 + minute(order_ts)) // 10 + 1"
+    " END AS INTEGER) AS slot")
+
+
 def top_gap_slots(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten district slots with the most unanswered requests."""
     return ops.top_gap_slots(district_slot_gap(spark, folder), k)

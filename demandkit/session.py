@@ -53,3 +53,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Register each table ``<folder>/<name>.parquet`` as a temporary view named ``name``.
+
+    Spark SQL over the views plans exactly like the DataFrame API (the same
+    optimizer, pushdown and pruning).
+    """
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.timeslots import parse_time, slot_key, slot_of
+from demandkit.functions.timeslots import legacy_slot_of, parse_time, slot_key, slot_of
 
 # Raw order columns, in table order.
 ORDER_COLUMNS = [
@@ -49,33 +49,38 @@ def parse_price(price: Column | str = "price") -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
-def with_order_time(raw: DataFrame, time_col: str = "order_time") -> DataFrame:
-    """Add ``order_ts`` (null when the text is not a valid time), ``day``, ``slot`` and ``time_slot``."""
+def with_order_time(raw: DataFrame, time_col: str = "order_time", legacy: bool = False) -> DataFrame:
+    """Add ``order_ts`` (null when the text is not a valid time), ``day``, ``slot`` and ``time_slot``.
+
+    ``legacy=True`` numbers slots the legacy way (see
+    :func:`demandkit.functions.timeslots.legacy_slot_of`).
+    """
     ts = parse_time(time_col)
+    slot = legacy_slot_of if legacy else slot_of
     return (
         raw.withColumn("order_ts", ts)
         .withColumn("day", F.to_date("order_ts"))
-        .withColumn("slot", slot_of("order_ts"))
+        .withColumn("slot", slot("order_ts"))
         .withColumn("time_slot", slot_key("day", "slot"))
     )
 
 
-def valid_orders(raw: DataFrame) -> DataFrame:
+def valid_orders(raw: DataFrame, legacy: bool = False) -> DataFrame:
     """Raw order rows whose ``order_time`` is a valid time, with the slot columns added.
 
     Raw columns are kept unchanged; only rows are filtered.  Used by the
     jobs that count rows "as the reference counts them".
     """
-    return with_order_time(raw).where(F.col("order_ts").isNotNull())
+    return with_order_time(raw, legacy=legacy).where(F.col("order_ts").isNotNull())
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, legacy: bool = False) -> DataFrame:
     """Validate and type raw orders: one row per row with a valid order time, repeats kept.
 
     ``driver_id`` becomes null for ``NULL``; ``price`` is parsed (null when
     empty or not a number); the slot columns are added.
     """
-    return valid_orders(raw).select(
+    return valid_orders(raw, legacy).select(
         "order_id",
         F.when(answered("driver_id"), F.col("driver_id")).alias("driver_id"),
         "passenger_id",

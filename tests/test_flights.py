@@ -97,3 +97,13 @@ def test_encode_by_metadata_rejects_bad_types(spark):
     df = spark.createDataFrame([([1],)], "a array<int>")
     with pytest.raises(TypeError):
         feat.encode_by_metadata(feat.mark(df, ["a"]))
+
+
+def test_sql_over_views_matches_dataframe_job(spark, sf001):
+    from demandkit.session import register_views
+    register_views(spark, sf001, ["flight_legs"])
+    via_sql = spark.sql("""
+        SELECT day_of_month, dest, count(coalesce(flight_num, 0)) AS total
+        FROM flight_legs GROUP BY day_of_month, dest
+        ORDER BY total DESC, day_of_month, dest LIMIT 5""")
+    assert [tuple(r) for r in via_sql.collect()] == [tuple(r) for r in flights.flight_counts_top(spark, sf001).collect()]

@@ -42,3 +42,22 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_flagship_in_legacy_numbering(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert rides.LEGACY_DISTRICT_SLOT_GAP_SQL != rides.DISTRICT_SLOT_GAP_SQL
+    assert_same(rides.district_slot_gap(spark, folder, legacy=True), rides.LEGACY_DISTRICT_SLOT_GAP_SQL, folder)
+
+
+def test_known_slot_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from demandkit.functions.timeslots import legacy_slot_of, parse_time, slot_of
+    times = ["00:00:00", "00:09:59", "00:10:00", "11:59:59", "12:00:00", "12:10:00", "12:59:59", "13:00:00", "23:59:59"]
+    df = spark.createDataFrame([(f"2025-02-03 {t}",) for t in times], "t string").withColumn("ts", parse_time("t"))
+    got = [(r[0], r[1]) for r in df.select(slot_of("ts"), legacy_slot_of("ts")).collect()]
+    assert got == [(1, 0), (1, 0), (2, 2), (72, 72), (73, 0), (74, 2), (78, 6), (79, 79), (144, 144)]
+    bad = spark.createDataFrame([("2025-02-30 10:00:00",), ("2025-02-03T10:00:00",), ("",), (None,), ("2025-02-03 24:00:00",)], "t string")
+    assert bad.select(parse_time("t").alias("ts")).where(F.col("ts").isNotNull()).count() == 0
