@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandkit.operators import forecast as fc
 from demandkit.operators import rides as ride_ops
 from demandkit.plans import rides as rides_plans
-from demandkit.session import read_table, work_path
+from demandkit.session import read_table, shared_dir, work_path
 from demandkit.sources import rides as src
 
 
@@ -54,6 +54,7 @@ def forecast_demand_supply(spark: SparkSession, folder: str, test_day: datetime.
     out_path = out_path or work_path(spark, "forecast")
     features, _, last = feature_table(spark, folder)
     test_day = test_day or last
+    shared_dir(spark)
     features = features.checkpoint()
     preds, fitted = fc.regression_forecast(features, test_day)
     for target, model in fitted.items():
@@ -72,6 +73,7 @@ def forecast_neural_network(spark: SparkSession, folder: str, test_day: datetime
     out_path = out_path or work_path(spark, "neural_forecast")
     features, _, last = feature_table(spark, folder)
     test_day = test_day or last
+    shared_dir(spark)
     features = features.checkpoint()
     preds, fitted = fc.neural_forecast(features, test_day)
     for target, model in fitted.items():

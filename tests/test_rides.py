@@ -61,3 +61,63 @@ def test_known_slot_numbers(spark):
     assert got == [(1, 0), (1, 0), (2, 2), (72, 72), (73, 0), (74, 2), (78, 6), (79, 79), (144, 144)]
     bad = spark.createDataFrame([("2025-02-30 10:00:00",), ("2025-02-03T10:00:00",), ("",), (None,), ("2025-02-03 24:00:00",)], "t string")
     assert bad.select(parse_time("t").alias("ts")).where(F.col("ts").isNotNull()).count() == 0
+
+
+def test_prepare_ride_tables_counts_and_rerun(spark, odd):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="prepared-")
+    first = {r[0]: r[1] for r in rides.prepare_ride_tables(spark, odd, out).collect()}
+    expected = {
+        "ride_requests": rides.load_ride_requests(spark, odd).count(),
+        "orders_quarantine": rides.quarantine_bad_orders(spark, odd).count(),
+        "district_map": rides.load_district_map(spark, odd).count(),
+        "district_poi": rides.load_district_poi(spark, odd).count(),
+        "traffic_jams": rides.load_traffic_jams(spark, odd).count(),
+        "weather_log": rides.load_weather_log(spark, odd).count(),
+    }
+    assert first == expected
+    second = {r[0]: r[1] for r in rides.prepare_ride_tables(spark, odd, out).collect()}
+    assert second == first
+
+
+def test_approx_distinct_passengers_error_bound(spark, sf001):
+    from tests.oracle import duck_rows
+    exact_sql = rides.VALID_ORDERS_SQL.join(["WITH ", """
+        SELECT start_district, day, count(DISTINCT passenger_id), count(DISTINCT order_id) FROM slotted GROUP BY ALL"""])
+    _, rows = duck_rows(exact_sql, sf001)
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in rows}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in rides.approx_distinct_passengers(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    for key, (p, o) in got.items():
+        ep, eo = exact[key]
+        assert o == eo
+        assert p == ep if ep <= 10 else abs(p - ep) <= 0.05 * ep
+
+
+def test_approx_price_quantiles_rank_bound(spark, sf001):
+    import math
+    from tests.oracle import duck_rows
+    sql = rides.VALID_ORDERS_SQL.join(["WITH ", " SELECT start_district, price_num FROM slotted WHERE price_num IS NOT NULL"])
+    prices: dict[str, list[float]] = {}
+    for d, p in duck_rows(sql, sf001)[1]:
+        prices.setdefault(d, []).append(p)
+    got = {r[0]: r for r in rides.approx_price_quantiles(spark, sf001).collect()}
+    assert got.keys() == prices.keys()
+    for d, values in prices.items():
+        values.sort()
+        n = len(values)
+        assert got[d]["n_prices"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)
+            v = got[d][col]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_export_flat_text_round_trip(spark, odd):
+    lines = rides.export_flat_text(spark, odd)
+    flat = rides.flat_orders(spark, odd).drop("day")
+    parsed = spark.read.schema(flat.schema).option("escape", '"').csv(lines.rdd.map(lambda r: r[0]))
+    a = sorted(tuple(r) for r in parsed.collect())
+    b = sorted(tuple(r) for r in flat.collect())
+    assert a == b

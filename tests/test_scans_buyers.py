@@ -147,3 +147,24 @@ def test_model_roundtrip_predictions_identical(spark, sf001):
     assert set(r[0] for r in out.select("model").distinct().collect()) == {
         "decision_tree", "random_forest", "linear_svm", "kmeans"}
     assert out.count() == out.select("model", "row_id").distinct().count()
+
+
+def test_reloaded_models_predict_like_fitted_ones(spark, sf001):
+    from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
+
+    from demandkit.operators import models
+    out = {(r[0], r[1]): r[2] for r in buyers.model_roundtrip(spark, sf001).collect()}
+    rows = models.with_vector(scans.unique_scans(spark, sf001), scans.MEASURES)
+    train, _ = scans.sampling.split_by_key(rows, "scan_id", 0.7, scans.SEED)
+    fitted = {
+        "decision_tree": DecisionTreeClassifier(maxDepth=5, maxBins=32, seed=scans.SEED).fit(train),
+        "random_forest": RandomForestClassifier(numTrees=3, maxDepth=4, maxBins=32, seed=scans.SEED).fit(train),
+        "linear_svm": LinearSVC(regParam=0.01, maxIter=100, fitIntercept=False, standardization=False).fit(train),
+    }
+    for name, model in fitted.items():
+        for r in model.transform(rows).select("scan_id", "prediction").collect():
+            assert out[(name, r[0])] == r[1]
+    points = buyers.spend_points(spark, sf001)
+    km = clustering.fit_kmeans(points, buyers.SPENDS, 2, 20, buyers.SEED)
+    for r in km.transform(models.with_vector(points, buyers.SPENDS)).select("buyer_id", "prediction").collect():
+        assert out[("kmeans", r[0])] == float(r[1])
