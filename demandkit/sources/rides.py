@@ -69,7 +69,7 @@ def valid_orders(raw: DataFrame, legacy: bool = False) -> DataFrame:
     """Raw order rows whose ``order_time`` is a valid time, with the slot columns added.
 
     Raw columns are kept unchanged; only rows are filtered.  Used by the
-    jobs that count rows "as the reference counts them".
+    jobs that count every delivered row, repeats included.
     """
     return with_order_time(raw, legacy=legacy).where(F.col("order_ts").isNotNull())
 

@@ -30,6 +30,7 @@ def test_delimited_glob_and_padding(spark):
 
 def test_failfast_rejects_bad_number(spark):
     tmp = tempfile.mkdtemp(prefix="files-")
+    # A deliberately malformed line, made up for the test.
     path = _write(tmp, "bad.tsv", "h1\tnot-a-number\n")
     with pytest.raises(Exception):
         files.read_delimited(spark, path, "k string, v double", mode="FAILFAST").collect()
