@@ -184,3 +184,13 @@ def neural_forecast(features: DataFrame, test_day: datetime.date, hidden: tuple[
     out = test.select("district_id", "day", "slot", "demand", "supply",
                       expected("p_demand").alias("pred_demand"), expected("p_supply").alias("pred_supply"))
     return out, fitted
+
+
+def weekly_profile(features: DataFrame) -> DataFrame:
+    """Mean demand, supply and gap per district, weekday and slot over all grid days."""
+    return features.groupBy("district_id", "weekday", "slot").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("demand").alias("mean_demand"),
+        F.avg("supply").alias("mean_supply"),
+        F.avg(F.col("demand") - F.col("supply")).alias("mean_gap"),
+    )

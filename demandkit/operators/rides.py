@@ -287,3 +287,11 @@ def flatten_orders(current: DataFrame, districts: DataFrame, poi: DataFrame,
         F.col("dest_district").alias("dest_region"), "dest_region_id", "dest_region_tj_level",
         "price", "weather", "temperature", F.col("pm25").alias("pm2p5"), "poi_class", "time_slot", "day",
     )
+
+
+def answer_rate_by_weather(orders_weather: DataFrame) -> DataFrame:
+    """Orders, answered orders and answer rate per weather code of the order's slot (null: no reading)."""
+    return orders_weather.groupBy("weather").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("driver_id").alias("answered"),
+    ).select("weather", "orders", "answered", (F.col("answered") / F.col("orders")).alias("answer_rate"))

@@ -38,6 +38,12 @@ def slot_features(spark: SparkSession, folder: str, out_path: str | None = None)
     return spark.read.parquet(out_path).select(*features.columns)
 
 
+def district_weekly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical demand, supply and gap per district, weekday and slot: the profile behind the baseline."""
+    features, _, _ = feature_table(spark, folder)
+    return fc.weekly_profile(features)
+
+
 def forecast_baseline(spark: SparkSession, folder: str, test_day: datetime.date | None = None) -> DataFrame:
     """Historical-mean forecast of demand and supply for the held-out days (default: the last order day)."""
     features, _, last = feature_table(spark, folder)
@@ -135,3 +141,9 @@ LEFT JOIN dsw a ON a.district_id = f.district_id AND a.slot = f.slot AND a.weekd
 LEFT JOIN ds b ON b.district_id = f.district_id AND b.slot = f.slot
 WHERE f.day >= td
 """
+
+DISTRICT_WEEKLY_PROFILE_SQL = "WITH feats AS (" + SLOT_FEATURES_SQL + """)
+SELECT district_id, weekday, slot, count(*) AS days, avg(demand) AS mean_demand, avg(supply) AS mean_supply,
+       avg(demand - supply) AS mean_gap
+FROM feats GROUP BY district_id, weekday, slot
+"""

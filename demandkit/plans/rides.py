@@ -448,6 +448,20 @@ FROM slotted o LEFT JOIN weather_slots w ON o.day = w.day AND o.slot = w.slot
 """
 
 
+def weather_answer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How the share of answered requests changes with the weather of the request's slot."""
+    weather = src.weather_per_slot(read_table(spark, folder, "weather_log"))
+    return ops.answer_rate_by_weather(ops.orders_with_weather(_valid(spark, folder), weather))
+
+
+WEATHER_ANSWER_RATE_SQL = "WITH " + VALID_ORDERS_SQL + "," + WEATHER_SQL + """
+SELECT w.weather, count(*) AS orders, CAST(sum(o.is_answered) AS BIGINT) AS answered,
+       CAST(sum(o.is_answered) AS DOUBLE) / count(*) AS answer_rate
+FROM slotted o LEFT JOIN weather_slots w ON o.day = w.day AND o.slot = w.slot
+GROUP BY w.weather
+"""
+
+
 def flat_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The flattened order table with its ``day`` column (not written)."""
     current = ops.current_orders(versions(read_table(spark, folder, "ride_requests")))

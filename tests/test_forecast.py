@@ -14,6 +14,7 @@ from tests.oracle import assert_same
 CASES = [
     ("slot_features", forecast.slot_features, forecast.SLOT_FEATURES_SQL),
     ("forecast_baseline", forecast.forecast_baseline, forecast.FORECAST_BASELINE_SQL),
+    ("district_weekly_profile", forecast.district_weekly_profile, forecast.DISTRICT_WEEKLY_PROFILE_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     ("districts_without_traffic", rides.districts_without_traffic, rides.DISTRICTS_WITHOUT_TRAFFIC_SQL),
     ("district_traffic", rides.district_traffic, rides.DISTRICT_TRAFFIC_SQL),
     ("orders_with_weather", rides.orders_with_weather, rides.ORDERS_WITH_WEATHER_SQL),
+    ("weather_answer_rate", rides.weather_answer_rate, rides.WEATHER_ANSWER_RATE_SQL),
     ("flatten_orders", rides.flatten_orders, rides.FLATTEN_ORDERS_SQL),
     ("write_gap_csv", rides.write_gap_csv, rides.WRITE_GAP_CSV_SQL),
     ("join_left", rides.join_left, rides.JOIN_LEFT_SQL),
