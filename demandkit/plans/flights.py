@@ -213,23 +213,28 @@ def delay_tree(spark: SparkSession, folder: str, out_path: str | None = None, se
     """
     out_path = out_path or work_path(spark, "delay_tree")
     arity = {r["feature"]: r["categories"] for r in categorical_arity(spark, folder).collect()}
-    meta = arity_metadata(arity, 8)
-    parts = train_test_split(spark, folder, seed=seed).select(
-        "part", "label", array_to_vector("features").alias("features", metadata=meta))
-    train = parts.where(F.col("part") == "train").cache()
+    split = train_test_split(spark, folder, seed=seed).cache()
+    n_train = split.where(F.col("part") == "train").count()
+    # Spark caps the bin count at the number of training rows, and a
+    # categorical feature needs a bin per category; a feature with more
+    # categories than that is split as an ordered code instead.
+    usable = {i: n for i, n in arity.items() if n <= min(7000, n_train)}
+    parts = split.select("part", "label",
+                         array_to_vector("features").alias("features", metadata=arity_metadata(usable, 8)))
+    train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") == "test")
     # The delay signal is weak; leaves of at least a tenth of the training
     # rows keep the tree from memorising noise in the rebalanced sample.
-    min_leaf = max(1, train.count() // 10)
+    min_leaf = max(1, n_train // 10)
     tree = DecisionTreeClassifier(impurity="gini", maxDepth=9, maxBins=7000, minInstancesPerNode=min_leaf,
                                   minInfoGain=0.01, seed=seed)
     model = tree.fit(train)
-    train.unpersist()
     model.write().overwrite().save(f"{out_path}/model")
     scored = model.transform(test).select("label", "prediction").cache()
     error = scored.agg(F.avg((F.col("label") != F.col("prediction")).cast("double")).alias("error"),
                        F.count(F.lit(1)).alias("n"))
     error.write.mode("overwrite").json(f"{out_path}/test_error")
+    split.unpersist()
     return scored
 
 
