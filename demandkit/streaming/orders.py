@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandkit.session import bounded_broadcast
 from demandkit.sources import rides as src
-from demandkit.sources.current_table import merge_days, merge_into_current, table_exists, versions
+from demandkit.sources.current_table import (merge_into_current, merge_partitions, table_exists,
+                                             touched_partitions_filter, versions)
 
 RAW_ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -28,7 +30,10 @@ RAW_ORDER_SCHEMA = T.StructType([
     T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
-FACT_COLUMNS = ["start_district", "slot", "order_id", "answered", "day"]
+# Per-order facts and slot counts are stored by day and hour, so a batch
+# rewrites only the hours it touches (the current hour plus late arrivals).
+FACT_COLUMNS = ["start_district", "slot", "order_id", "answered", "day", "hour"]
+PARTITIONS = ["day", "hour"]
 
 
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -74,33 +79,35 @@ def order_facts(batch: DataFrame) -> DataFrame:
     """One row per (start district, day, slot, order) with whether any of its rows was answered."""
     clean = src.clean_orders(batch)
     return clean.groupBy("start_district", "day", "slot", "order_id").agg(
-        F.max(F.col("driver_id").isNotNull().cast("int")).alias("answered"))
+        F.max(F.col("driver_id").isNotNull().cast("int")).alias("answered")
+    ).withColumn("hour", ((F.col("slot") - 1) / 6).cast("int"))
 
 
 def _reduce_facts(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("start_district", "day", "slot", "order_id").agg(F.max("answered").alias("answered"))
+    return facts.groupBy("start_district", "day", "hour", "slot", "order_id").agg(
+        F.max("answered").alias("answered"))
 
 
 def gap_batch(spark: SparkSession, batch: DataFrame, facts_path: str, gaps_path: str, districts: DataFrame) -> None:
-    """Merge a batch's order facts, then recount demand, supply and gap for the days it touched."""
+    """Merge a batch's order facts, then recount demand, supply and gap for the hours it touched."""
     facts = order_facts(batch).persist()
-    merge_days(spark, facts, facts_path, _reduce_facts, FACT_COLUMNS)
-    days = facts.select("day").distinct()
-    touched = spark.read.parquet(facts_path).join(F.broadcast(days), "day", "left_semi")
-    counts = touched.groupBy("start_district", "day", "slot").agg(
+    merge_partitions(spark, facts, facts_path, _reduce_facts, FACT_COLUMNS, PARTITIONS)
+    touched = spark.read.parquet(facts_path).where(touched_partitions_filter(facts, PARTITIONS))
+    counts = touched.groupBy("start_district", "day", "hour", "slot").agg(
         F.count(F.lit(1)).alias("demand"), F.sum("answered").cast("long").alias("supply"))
     gaps = (counts.withColumnRenamed("start_district", "district_hash")
-            .join(F.broadcast(districts), "district_hash", "left")
+            .join(districts, "district_hash", "left")
             .select("district_hash", "district_id", "slot", "demand", "supply",
-                    (F.col("demand") - F.col("supply")).alias("gap"), "day"))
-    src.write_partitioned(gaps, gaps_path)
+                    (F.col("demand") - F.col("supply")).alias("gap"), "day", "hour"))
+    (gaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITIONS).parquet(gaps_path))
     facts.unpersist()
 
 
 def run_gaps(spark: SparkSession, source: str, districts: DataFrame, facts_path: str, gaps_path: str,
              checkpoint: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
     """Maintain per-district slot counts from every available delivery, then stop."""
-    lookup = src.district_lookup(districts).cache()
+    lookup = bounded_broadcast(src.district_lookup(districts).cache())
     query = (
         order_stream(spark, source, max_files_per_trigger, file_glob).writeStream
         .foreachBatch(lambda df, bid: gap_batch(spark, df, facts_path, gaps_path, lookup))

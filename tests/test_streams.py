@@ -48,3 +48,22 @@ def test_small_batches_and_restart(spark, odd):
     got = spark.read.parquet(table).select(*rides.src.CLEAN_ORDER_COLUMNS)
     assert_same(got, rides.UPSERT_CURRENT_ORDERS_SQL, odd)
     assert spark.read.parquet(quarantine).count() == rides.quarantine_bad_orders(spark, odd).count()
+
+
+def test_gap_stream_small_batches_and_restart(spark, odd):
+    source = _split_files(os.path.join(odd, "ride_requests.parquet"), 5)
+    out = tempfile.mkdtemp(prefix="gapstream-")
+    facts, gaps, ckpt = f"{out}/facts", f"{out}/gaps", f"{out}/ckpt"
+    districts = spark.read.parquet(os.path.join(odd, "district_map.parquet"))
+    lookup = rides.src.district_lookup(districts)
+    first = (stream.order_stream(spark, source, 1).writeStream
+             .foreachBatch(lambda df, bid: stream.gap_batch(spark, df, facts, gaps, lookup))
+             .option("checkpointLocation", ckpt).trigger(processingTime="0 seconds").start())
+    while first.lastProgress is None or first.lastProgress.get("batchId", -1) < 1:
+        first.awaitTermination(0.5)
+    first.stop()
+    # Replaying the first file changes nothing.
+    stream.gap_batch(spark, spark.read.parquet(os.path.join(source, "part-000.parquet")), facts, gaps, lookup)
+    stream.run_gaps(spark, source, districts, facts, gaps, ckpt, 1)
+    got = spark.read.parquet(gaps).select("district_hash", "district_id", "day", "slot", "demand", "supply", "gap")
+    assert_same(got, rides.DISTRICT_SLOT_GAP_SQL, odd)
