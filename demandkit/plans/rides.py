@@ -15,7 +15,7 @@ from demandkit.operators import relational
 from demandkit.operators import rides as ops
 from demandkit.session import read_table, work_path
 from demandkit.sources import rides as src
-from demandkit.sources.current_table import STORED_COLUMNS, merge_into_current, versions
+from demandkit.sources.current_table import merge_into_current, versions
 
 # ---------------------------------------------------------------------------
 # Shared SQL fragments (DuckDB) for valid orders.

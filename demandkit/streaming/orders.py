@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from demandkit.session import bounded_broadcast
 from demandkit.sources import rides as src
-from demandkit.sources.current_table import (merge_into_current, merge_partitions, table_exists,
-                                             touched_partitions_filter, versions)
+from demandkit.sources.current_table import (merge_into_current, merge_partitions, touched_partitions_filter,
+                                             versions)
 
 RAW_ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -117,6 +117,3 @@ def run_gaps(spark: SparkSession, source: str, districts: DataFrame, facts_path:
     )
     query.awaitTermination()
     lookup.unpersist()
-
-
-__all__ = ["run_ingest", "run_gaps", "table_exists", "RAW_ORDER_SCHEMA"]

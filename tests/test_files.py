@@ -7,7 +7,6 @@ import tempfile
 
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from demandkit.sources import files
 
