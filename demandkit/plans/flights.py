@@ -125,8 +125,8 @@ def delay_rows(flights: DataFrame, codes: DataFrame) -> DataFrame:
         coded = feat.encode_with(coded, codes, field, f"{field}_code")
     label = F.when(F.col("dep_delay") > F.lit(DELAY_THRESHOLD), 1.0).otherwise(0.0)
     parts = [
-        F.col("day_of_month").cast("double") - 1,
-        F.col("day_of_week").cast("double") - 1,
+        F.col("day_of_month").try_cast("double") - 1,
+        F.col("day_of_week").try_cast("double") - 1,
         _truncate("sched_dep"),
         _truncate("sched_arr"),
         F.col("carrier_code").cast("double"),
@@ -153,7 +153,7 @@ codes AS (
 
 DELAY_FEATURES_SQL = "WITH " + CODES_SQL + """
 SELECT CASE WHEN coalesce(f.dep_delay, 0) > 40 THEN 1.0 ELSE 0.0 END AS label,
-       [CAST(f.day_of_month AS DOUBLE) - 1, CAST(f.day_of_week AS DOUBLE) - 1,
+       [TRY_CAST(f.day_of_month AS DOUBLE) - 1, TRY_CAST(f.day_of_week AS DOUBLE) - 1,
         CAST(trunc(coalesce(f.sched_dep, 0)) AS DOUBLE), CAST(trunc(coalesce(f.sched_arr, 0)) AS DOUBLE),
         CAST(c.code AS DOUBLE), CAST(coalesce(f.sched_elapsed, 0) AS DOUBLE),
         CAST(o.code AS DOUBLE), CAST(d.code AS DOUBLE)] AS features
