@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,11 +33,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/demandkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_dir(path: str) -> str:
-    """Create ``path`` when it is a plain local path; remote URIs are left alone."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created under the shared folder (staging output).
+
+    Only paths below ``<shared folder>/demandkit/`` are accepted, so no path
+    that came from an argument, a setting or the data can be removed.
+    """
+    root = f"{shared_dir(spark)}/demandkit/"
+    if not path.startswith(root):
+        raise ValueError(f"refusing to remove {path!r}: not a folder made under {root!r}")
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

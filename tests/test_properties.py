@@ -79,3 +79,9 @@ def test_dictionary_codes_are_dense(spark, odd):
     codes = feat.dictionary(read_table(spark, odd, "flight_legs"), ["carrier", "origin", "dest"])
     per = codes.groupBy("field").agg(F.count(F.lit(1)).alias("n"), F.max("code").alias("top"), F.min("code").alias("low"))
     assert all(r["low"] == 0 and r["top"] == r["n"] - 1 for r in per.collect())
+
+
+def test_remove_own_folder_refuses_foreign_paths(spark, odd):
+    from demandkit.session import remove_own_folder
+    with pytest.raises(ValueError):
+        remove_own_folder(spark, odd)
