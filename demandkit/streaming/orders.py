@@ -6,6 +6,13 @@ the results live in day-partitioned tables that each batch merges into.  The
 merges are idempotent and order-independent, so a batch replayed after a
 crash or restart changes nothing, and batch boundaries never change the
 final tables.  No lateness limit applies: a late row updates its own day.
+
+Why tables rather than the streaming state store: the counts must accept
+rows arriving days late, so no watermark may expire state, and distinct
+counting needs two chained aggregations (per order, then per slot), which
+Structured Streaming only allows in append mode behind a watermark.  Keeping
+per-order facts in a partitioned table gives unbounded lateness with state
+that lives on shared storage and is rewritten one touched hour at a time.
 """
 
 from __future__ import annotations
