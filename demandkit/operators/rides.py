@@ -135,7 +135,9 @@ def district_daily_report(current: DataFrame, districts: DataFrame) -> DataFrame
     agg = current.groupBy("start_district", "day").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("driver_id").alias("answered"),
-        F.avg("price").alias("mean_price"),
+        # Fares carry a few decimals; a decimal sum makes the mean exact and
+        # independent of the order in which partitions are combined.
+        F.avg(F.col("price").cast("decimal(24,8)")).cast("double").alias("mean_price"),
         F.count_distinct("passenger_id").alias("passengers"),
     )
     lookup = bounded_broadcast(districts.select("district_hash", "district_id"))
