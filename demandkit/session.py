@@ -16,13 +16,17 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
-    On a cluster that setting names shared storage.  When it is unset (a local
-    test session) a fresh folder is made and registered as the checkpoint dir.
+    On a cluster that setting names shared storage, and it is required: a
+    machine-local folder would not be visible to other executors.  Only a
+    local-mode session without the setting (a test) gets a fresh local folder,
+    registered as its checkpoint dir.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="demandkit-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
