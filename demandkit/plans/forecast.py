@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandkit.operators import forecast as fc
 from demandkit.operators import rides as ride_ops
@@ -43,6 +44,22 @@ def district_weekly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return fc.weekly_profile(features)
 
 
+def congestion_gap_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district: how the previous slot's congestion (level-1 roads) moves with the unanswered gap.
+
+    Over the zero-filled slot grid; rows without a traffic reading are left
+    out.  ``pearson`` is null when either side is constant or fewer than two
+    rows remain.
+    """
+    features, _, _ = feature_table(spark, folder)
+    rows = features.where(F.col("level1_roads").isNotNull()).withColumn("gap", F.col("demand") - F.col("supply"))
+    return rows.groupBy("district_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.covar_samp("level1_roads", "gap"),
+                     F.stddev_samp("level1_roads") * F.stddev_samp("gap")).alias("pearson"),
+    )
+
+
 def forecast_baseline(spark: SparkSession, folder: str, test_day: datetime.date | None = None) -> DataFrame:
     """Historical-mean forecast of demand and supply for the held-out days (default: the last order day)."""
     features, _, last = feature_table(spark, folder)
@@ -146,3 +163,11 @@ SELECT district_id, weekday, slot, count(*) AS days, avg(demand) AS mean_demand,
        avg(demand - supply) AS mean_gap
 FROM feats GROUP BY district_id, weekday, slot
 """
+
+CONGESTION_GAP_CORRELATION_SQL = "WITH feats AS (" + SLOT_FEATURES_SQL + """)
+SELECT district_id, count(*) AS n,
+       CASE WHEN stddev_samp(level1_roads) > 0 AND stddev_samp(demand - supply) > 0
+            THEN covar_samp(level1_roads, demand - supply) / (stddev_samp(level1_roads) * stddev_samp(demand - supply))
+       END AS pearson
+FROM feats WHERE level1_roads IS NOT NULL GROUP BY district_id
+"""

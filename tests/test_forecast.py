@@ -15,6 +15,7 @@ CASES = [
     ("slot_features", forecast.slot_features, forecast.SLOT_FEATURES_SQL),
     ("forecast_baseline", forecast.forecast_baseline, forecast.FORECAST_BASELINE_SQL),
     ("district_weekly_profile", forecast.district_weekly_profile, forecast.DISTRICT_WEEKLY_PROFILE_SQL),
+    ("congestion_gap_correlation", forecast.congestion_gap_correlation, forecast.CONGESTION_GAP_CORRELATION_SQL),
 ]
 
 
