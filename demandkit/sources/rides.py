@@ -202,10 +202,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> N
     """Write Parquet partitioned by ``partition_col``, replacing only the partitions present.
 
     Dynamic partition overwrite makes a rerun over the same days replace
-    those days instead of appending duplicates.
+    those days instead of appending duplicates.  The rows are rebalanced by
+    the partition column first, so each day gets a few well-sized files
+    instead of one small file per task; adaptive execution splits a hot day.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

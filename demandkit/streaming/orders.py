@@ -106,7 +106,7 @@ def gap_batch(spark: SparkSession, batch: DataFrame, facts_path: str, gaps_path:
             .join(districts, "district_hash", "left")
             .select("district_hash", "district_id", "slot", "demand", "supply",
                     (F.col("demand") - F.col("supply")).alias("gap"), "day", "hour"))
-    (gaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gaps.hint("rebalance", *PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(gaps_path))
     facts.unpersist()
 
