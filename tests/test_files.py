@@ -67,3 +67,15 @@ def test_lines_quote_commas_and_quotes(spark):
     out = os.path.join(tmp, "lines")
     files.write_lines(df, out)
     assert [r["value"] for r in spark.read.text(out).collect()] == ['"a,b","say ""hi""",,17.4']
+
+
+def test_flight_csv_empty_cells_become_zero(spark):
+    from demandkit.sources import flights
+    tmp = tempfile.mkdtemp(prefix="files-")
+    # Two made-up flight lines: a cancelled one with empty times, and one with an empty last field.
+    _write(tmp, "f.csv", "3,5,A4,N1,,1,AAA,2,BBB,630,,,811,,,101,491\n"
+                         "4,6,B2,,77,1,AAA,2,BBB,700,705,5,900,910,10,120,\n")
+    raw = flights.read_flights_csv(spark, os.path.join(tmp, "f.csv"))
+    rows = sorted(map(tuple, flights.zero_filled(raw).collect()))
+    assert rows[0][:5] == ("3", "5", "A4", "N1", 0) and rows[0][10] == 0.0 and rows[0][16] == 491
+    assert rows[1][3] is None and rows[1][16] == 0 and rows[1][11] == 5.0
