@@ -45,3 +45,8 @@ def test_flagship_scan_is_pruned(spark, tiny):
 def test_flagship_aggregates_partially(spark, tiny):
     text = plan_text(rides.district_slot_gap(spark, tiny))
     assert "partial_max" in text and "partial_count" in text
+
+
+def test_flagship_runs_in_generated_code(spark, tiny):
+    text = plan_text(rides.district_slot_gap(spark, tiny))
+    assert "codegen id" in text
