@@ -48,5 +48,7 @@ def test_flagship_aggregates_partially(spark, tiny):
 
 
 def test_flagship_runs_in_generated_code(spark, tiny):
-    text = plan_text(rides.district_slot_gap(spark, tiny))
-    assert "codegen id" in text
+    df = rides.district_slot_gap(spark, tiny)
+    df.collect()
+    text = plan_text(df)
+    assert "isFinalPlan=true" in text and "codegen id" in text
