@@ -73,3 +73,16 @@ def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:
     """
     for name in names:
         read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used where one intermediate result feeds several branches of a plan (for
+    example both sides of a self-join): the branches then read the written
+    files instead of each recomputing the lineage, and a lost executor costs
+    a re-read rather than a recomputation.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
