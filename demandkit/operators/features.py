@@ -17,12 +17,16 @@ from demandkit.session import bounded_broadcast
 
 
 def dictionary(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``(field, value, code)``: distinct non-null values of each field coded from 0 in ascending text order."""
-    values = None
-    for f in fields:
-        part = df.select(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")).where(F.col("value").isNotNull())
-        values = part if values is None else values.unionByName(part)
-    distinct = values.distinct()
+    """``(field, value, code)``: distinct non-null values of each field coded from 0 in ascending text order.
+
+    One scan emits a ``(field, value)`` row per field; the distinct values are
+    a partial aggregate, so only the (small) vocabularies are shuffled.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields
+    ]))
+    distinct = (df.select(pairs.alias("p")).select("p.field", "p.value")
+                .where(F.col("value").isNotNull()).distinct())
     code = F.row_number().over(Window.partitionBy("field").orderBy("value")) - 1
     return distinct.select("field", "value", code.cast("int").alias("code"))
 

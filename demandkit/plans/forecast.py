@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandkit.operators import forecast as fc
 from demandkit.operators import rides as ride_ops
 from demandkit.plans import rides as rides_plans
-from demandkit.session import read_table, shared_dir, work_path
+from demandkit.session import materialize, read_table, work_path
 from demandkit.sources import rides as src
 
 
@@ -63,7 +63,8 @@ def congestion_gap_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_baseline(spark: SparkSession, folder: str, test_day: datetime.date | None = None) -> DataFrame:
     """Historical-mean forecast of demand and supply for the held-out days (default: the last order day)."""
     features, _, last = feature_table(spark, folder)
-    return fc.baseline_forecast(features, test_day or last)
+    # The baseline reads the features three times (rows and two mean tables).
+    return fc.baseline_forecast(materialize(features, "slot-features"), test_day or last)
 
 
 def forecast_demand_supply(spark: SparkSession, folder: str, test_day: datetime.date | None = None,
@@ -76,8 +77,7 @@ def forecast_demand_supply(spark: SparkSession, folder: str, test_day: datetime.
     out_path = out_path or work_path(spark, "forecast")
     features, _, last = feature_table(spark, folder)
     test_day = test_day or last
-    shared_dir(spark)
-    features = features.checkpoint()
+    features = materialize(features, "slot-features")
     preds, fitted = fc.regression_forecast(features, test_day)
     for target, model in fitted.items():
         model.write().overwrite().save(f"{out_path}/model_{target}")
@@ -95,8 +95,7 @@ def forecast_neural_network(spark: SparkSession, folder: str, test_day: datetime
     out_path = out_path or work_path(spark, "neural_forecast")
     features, _, last = feature_table(spark, folder)
     test_day = test_day or last
-    shared_dir(spark)
-    features = features.checkpoint()
+    features = materialize(features, "slot-features")
     preds, fitted = fc.neural_forecast(features, test_day)
     for target, model in fitted.items():
         model.write().overwrite().save(f"{out_path}/model_{target}")
