@@ -85,3 +85,11 @@ def test_remove_own_folder_refuses_foreign_paths(spark, odd):
     from demandkit.session import remove_own_folder
     with pytest.raises(ValueError):
         remove_own_folder(spark, odd)
+
+
+def test_broadcast_only_within_bound(spark):
+    from demandkit.session import bounded_broadcast
+    small = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    assert bounded_broadcast(small, max_rows=2) is small
+    hinted = bounded_broadcast(small, max_rows=3)
+    assert hinted is not small and hinted.collect() == small.collect()
