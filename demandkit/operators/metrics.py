@@ -51,12 +51,12 @@ def per_label_metrics(preds: DataFrame) -> DataFrame:
     actual = counts.groupBy("label").agg(F.sum("c").alias("support"),
                                          F.sum(F.when(F.col("label") == F.col("prediction"), F.col("c")).otherwise(0)).alias("tp"))
     predicted = counts.groupBy(F.col("prediction").alias("label")).agg(F.sum("c").alias("predicted"))
-    m = actual.join(predicted, "label", "left")
-    n = preds.count()
+    # One row per class, so the row total is a window over that small table.
+    m = actual.join(predicted, "label", "left").withColumn("n", F.sum("support").over(Window.partitionBy()))
     tp, sup = F.col("tp"), F.col("support")
     pred_n = F.coalesce(F.col("predicted"), F.lit(0))
     fp = pred_n - tp
-    negatives = F.lit(n) - sup
+    negatives = F.col("n") - sup
     precision = F.when(pred_n > 0, tp / pred_n).otherwise(0.0)
     recall = tp / sup
     fpr = F.when(negatives > 0, fp / negatives).otherwise(0.0)
