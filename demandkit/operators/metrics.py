@@ -29,16 +29,20 @@ def accuracy(preds: DataFrame) -> DataFrame:
 def confusion_matrix(preds: DataFrame) -> DataFrame:
     """Rows per (label, prediction) over all class pairs, 0 where none.
 
-    The class list (labels and predictions seen) is aggregated once; the grid
-    over it is generated by exploding that short list, and the counts are
-    attached by a join on the pair.
+    The pair counts are one partial aggregate.  Their small table (one row
+    per observed pair) is folded into a single row holding the class list and
+    a map from pair to count; the full grid is generated by exploding the
+    class list twice and the counts are looked up in the map.
     """
     counts = preds.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("count"))
-    classes = counts.select(F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("c"))
-    grid = (classes.select(F.explode("c").alias("label"), "c")
-            .select("label", F.explode("c").alias("prediction")))
-    return (grid.join(counts, ["label", "prediction"], "left")
-            .select("label", "prediction", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
+    one = counts.agg(
+        F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("c"),
+        F.map_from_entries(F.collect_list(F.struct(F.struct("label", "prediction"), "count"))).alias("m"),
+    )
+    grid = (one.select(F.explode("c").alias("label"), "c", "m")
+            .select("label", F.explode("c").alias("prediction"), "m"))
+    found = F.col("m")[F.struct(F.col("label").alias("label"), F.col("prediction").alias("prediction"))]
+    return grid.select("label", "prediction", F.coalesce(found, F.lit(0)).cast("long").alias("count"))
 
 
 def per_label_metrics(preds: DataFrame) -> DataFrame:
