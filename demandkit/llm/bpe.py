@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from demandkit.llm import words
+from demandkit.llm.workers import map_arrow
 
 # Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,7 +105,7 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
         return _with(part, {"n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                             "ids": pa.array([np.array(x, "<u4").tobytes() for x in ids], pa.binary())})
 
-    return docs.mapInArrow(words.map_text(work), _schema(docs, "n_tokens long, ids binary"))
+    return map_arrow(docs, words.map_text(work), _schema(docs, "n_tokens long, ids binary"))
 
 
 def decode(tokens: DataFrame, ranks: str) -> DataFrame:
@@ -115,4 +116,4 @@ def decode(tokens: DataFrame, ranks: str) -> DataFrame:
             text = [decode_ids(np.frombuffer(x or b"", "<u4").tolist(), vocab) for x in part.column("ids").to_pylist()]
             yield _with(part, {"decoded": pa.array(text, pa.binary())})
 
-    return tokens.mapInArrow(work, _schema(tokens, "decoded binary"))
+    return map_arrow(tokens, work, _schema(tokens, "decoded binary"))

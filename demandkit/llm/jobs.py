@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import bpe, quality_rules, repeated_lines
+from demandkit.llm import bpe, language_model, neighbour_votes, quality_rules, repeated_lines
 from demandkit.session import read_table
 
 
@@ -20,6 +20,30 @@ def multilingual_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def remainder(of: int) -> Column:
+    """Remainder of a checksum of the document's id: splits the rows the same way everywhere."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(of))
+
+
+def neighbour_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and prediction of every document, learnt from two thirds of the labels."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(remainder(3) == 1, F.lit(False))
+    model = neighbour_votes.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    return neighbour_votes.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(remainder(7) == 2, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, calibrated quality score and verdict of every document."""
     docs = read_table(spark, folder, "documents")

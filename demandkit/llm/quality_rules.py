@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm import words
+from demandkit.llm.labelled import labelled_histograms
+from demandkit.llm.workers import map_arrow
 
 BUCKETS = 2048
 SYMBOLS = np.zeros(256, bool)
@@ -38,18 +40,10 @@ class QualityModel:
     shift: float = 0.0
 
     def probability(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        raw = np.sqrt(words.histograms(data, offsets, BUCKETS)) @ self.weights + self.bias
+        raw = words.histograms(data, offsets, BUCKETS) @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30)))
 
 
-def _n_grams(part: pa.RecordBatch) -> pa.RecordBatch:
-    rows = np.sqrt(words.histograms(*words.flat(part.column("text")), BUCKETS))
-    at = np.arange(0, rows.size + 1, BUCKETS, dtype=np.int32)
-    return pa.record_batch([part.column("label"), part.column("part"),
-                            pa.ListArray.from_arrays(at, rows.astype(np.float64).ravel())],
-                           names=["label", "part", "grams"])
-
-
 def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> QualityModel | None:
     """Fit and calibrate the score on at most ``most`` labelled documents, picked by a hash of their ids.
 
@@ -57,12 +51,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> Qual
     the picked rows train the weights, the rest set the calibration.  Without
     labelled documents of both kinds in both parts there is no model (None).
     """
-    order = F.xxhash64("doc_id")
-    picked = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-              .groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-              .orderBy(order, "doc_id").limit(most).withColumn("part", F.pmod(order, F.lit(5)).cast("int")))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "part", "text")
-            .mapInArrow(words.map_text(_n_grams), "label double, part int, grams array<double>")
+    rows = (labelled_histograms(docs, labels, most, BUCKETS)
             .select("label", "part", array_to_vector("grams").alias("features")).cache())
     try:
         kinds = {(r["held"], r["label"]) for r in rows.select((F.col("part") == 0).alias("held"), "label").distinct().collect()}
@@ -161,8 +150,8 @@ def judge(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -
         return pa.record_batch([part.column("doc_id"), *map(pa.array, found.values())], names=["doc_id", *found])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        words.map_text(work), f"doc_id {kind}, {COUNTS}, base_failed boolean, score double, kept boolean")
+    return map_arrow(docs.select("doc_id", "text"), words.map_text(work),
+                     f"doc_id {kind}, {COUNTS}, base_failed boolean, score double, kept boolean")
 
 
 def keep_good(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
@@ -170,4 +159,4 @@ def keep_good(docs: DataFrame, model: QualityModel | None, threshold: float = 0.
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         return part.filter(pa.array(_judge(part.column("text"), model, threshold)["kept"]))
 
-    return docs.mapInArrow(words.map_text(work), docs.schema)
+    return map_arrow(docs, words.map_text(work), docs.schema)

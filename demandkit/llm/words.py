@@ -23,6 +23,7 @@ LOWER[65:91] += 32
 _MASK = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 2048
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,12 +39,13 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``most`` bytes of text (one longer text stands alone)."""
+    """Cut a batch into runs of at most ``SLICE_ROWS`` rows and ``most`` bytes of text (one longer text stands alone)."""
     _, offsets = flat(batch.column(column))
     row = 0
     while row < batch.num_rows:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
-        yield batch.slice(row, min(end, batch.num_rows) - row)
+        end = min(end, row + SLICE_ROWS, batch.num_rows)
+        yield batch.slice(row, end - row)
         row = end
 
 
@@ -132,12 +134,13 @@ SHAPE[SPACE] = 32
 
 
 def histograms(data: np.ndarray, offsets: np.ndarray, buckets: int) -> np.ndarray:
-    """Shares of hashed character and word n-grams per document: a float32 matrix, one row a document.
+    """Square roots of the shares of hashed n-grams per document: a float32 matrix, one row a document.
 
     Four families take a quarter of the buckets each: pairs of neighbouring
     characters, triples of character shapes, words, and pairs of neighbouring
     words.  A word pair that repeats one word falls in a bucket of its own,
-    whatever the word.  Each family's shares sum to 1 unless the text has none.
+    whatever the word.  Each family's squares sum to 1 unless the text has none.
+    The roots let rare n-grams count for more than their few occurrences.
     """
     rows, part = len(offsets) - 1, buckets // 4
     out = np.zeros((rows, 4, part), np.float32)
@@ -161,5 +164,5 @@ def histograms(data: np.ndarray, offsets: np.ndarray, buckets: int) -> np.ndarra
     )
     for k, (doc, bucket) in enumerate(families):
         counts = np.bincount(doc * part + bucket.astype(np.int64), minlength=rows * part).reshape(rows, part)
-        out[:, k] = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+        out[:, k] = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
     return out.reshape(rows, buckets)
