@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import bpe, language_model, neighbour_votes, quality_rules, repeated_lines
+from demandkit.llm import bpe, fingerprints, language_model, mixing, near_duplicates, neighbour_votes, quality_rules, repeated_lines
 from demandkit.session import read_table
 
 
@@ -25,6 +25,33 @@ def remainder(of: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(of))
 
 
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike neighbours are.
+
+    The edit replaces the last half of a text by as many characters from the
+    start of the next document.
+    """
+    hashes = lambda text: F.transform(fingerprints.fingerprint(text), lambda x: x["hash"])
+    digest = lambda marks: F.sha2(F.array_join(F.transform(marks, lambda x: F.hex(x)), ""), 256)
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = fingerprints.with_next(docs, {"marks": hashes})
+    size = F.char_length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
+    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "marks", "next_marks")
+    rows = rows.select("*", hashes(F.col("edited")).alias("edited_marks"))
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       digest(F.col("marks")).alias("fingerprint"), digest(F.col("edited_marks")).alias("edited_fingerprint"),
+                       fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+                       fingerprints.likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))
+
+
+def mixture_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's cell, its probability under the target mixture, and whether it is drawn."""
+    return mixing.draw_mixture(read_table(spark, folder, "documents")).select(
+        "doc.doc_id", "source", "lang", "topic", "n_tokens", "probability", "drawn")
+
+
 def neighbour_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and prediction of every document, learnt from two thirds of the labels."""
     docs = read_table(spark, folder, "documents")
@@ -44,6 +71,12 @@ def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score", "score")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near-duplicates of every document, and whether the document is the one that stays."""
+    groups = near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), percent=80, width=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, calibrated quality score and verdict of every document."""
     docs = read_table(spark, folder, "documents")
