@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import bpe, fingerprints, language_model, mixing, near_duplicates, neighbour_votes, quality_rules, repeated_lines
+from demandkit.llm import bpe, fingerprints, language_model, mixing, near_duplicates, neighbour_votes, quality_rules, repeated_lines, repeated_passages
 from demandkit.session import read_table
 
 
@@ -71,6 +71,12 @@ def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score", "score")
 
 
+def passage_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed because an earlier document has them, and a digest of the rest, per document."""
+    left = repeated_passages.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates of every document, and whether the document is the one that stays."""
     groups = near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), percent=80, width=4)

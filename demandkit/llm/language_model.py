@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -27,77 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from demandkit.llm import words
+from demandkit.llm.sorted_arrays import Ranges, add_up, counted, load, new_folder, pack, ranges_of, received, save, unpack
 from demandkit.llm.workers import map_arrow
-from demandkit.session import materialize, work_path
+from demandkit.session import materialize
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text; no word is the end
-MERGE_AT = 4_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 _UP = np.uint64(32)
 
 
-def mounted_folder(url: str) -> str:
-    """The path under which workers open files of a shared folder.
-
-    Arrays are mapped into memory, so the folder must be mounted on every
-    machine; an address that only Spark's own readers understand is refused.
-    """
-    scheme, colon, path = url.partition(":")
-    if not colon:
-        return url
-    if scheme != "file":
-        raise ValueError(f"the model needs a folder that is mounted on every machine, not {url!r}")
-    return "/" + path.lstrip("/")
-
-
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array whole or not at all, so that a repeated task can't leave half a file."""
-    part = os.path.join(folder, f".{name}-{os.getpid()}-{np.random.default_rng().integers(1 << 60)}")
-    with open(part, "wb") as out:
-        np.save(out, array)
-    os.replace(part, os.path.join(folder, f"{name}.npy"))
-
-
-@lru_cache(maxsize=10_000)
-def _load(folder: str, name: str) -> np.ndarray:
-    return np.asarray(np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r"))
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Ascending 64-bit numbers as steps, byte by byte, which compress well on their way between tasks."""
-    return np.diff(numbers, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel(), dtype=np.uint64)
-
-
-def add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in ascending order and the sums of their values."""
-    if not len(keys):
-        return (keys, *values)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return (keys[first], *(np.add.reduceat(v[order], first) for v in values))
-
-
-def _send(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """A row per range that the ascending ``keys`` touch."""
-    cut = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]])
-    runs = [slice(a, b) for a, b in zip(cut[:-1], cut[1:])]
-    return pa.record_batch([pa.array([int(part[r.start]) for r in runs], pa.int32()),
-                            pa.array([pack(keys[r]) for r in runs], pa.binary()),
-                            pa.array([pack(np.cumsum(counts[r], dtype=np.uint64)) for r in runs], pa.binary())],
-                           names=["part", "keys", "counts"])
-
-
-def _received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = [unpack(x) for x in table.column("keys").to_pylist()]
-    counts = [np.diff(unpack(x), prepend=np.uint64(0)) for x in table.column("counts").to_pylist()]
-    return add_up(np.concatenate(keys), np.concatenate(counts))
-
-
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words and the end of every text, and the first of each text (one more than rows)."""
     data, offsets = words.flat(column)
@@ -107,69 +44,6 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, first + np.arange(len(first))
 
 
-def _counted(batches: Iterator[pa.RecordBatch], keys_of, part_of) -> Iterator[pa.RecordBatch]:
-    """Count keys within a task, a bounded number at a time, before anything is sent."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    waiting = []
-    for batch in batches:
-        for part in words.slices(batch):
-            waiting.append(np.unique(keys_of(part.column("text")), return_counts=True))
-            if sum(len(k) for k, _ in waiting) > MERGE_AT:
-                keys, counts = add_up(np.concatenate([keys, *(k for k, _ in waiting)]),
-                                      np.concatenate([counts, *(c.astype(np.uint64) for _, c in waiting)]))
-                waiting = []
-                if len(keys) > MERGE_AT:
-                    yield _send(part_of(keys), keys, counts)
-                    keys, counts = keys[:0], counts[:0]
-    keys, counts = add_up(np.concatenate([keys, *(k for k, _ in waiting)]),
-                          np.concatenate([counts, *(c.astype(np.uint64) for _, c in waiting)]))
-    if len(keys):
-        yield _send(part_of(keys), keys, counts)
-
-
-@dataclass(frozen=True)
-class Ranges:
-    """Sorted arrays in several files: the number of each file, its least key and the place of its first entry."""
-
-    kind: str
-    files: tuple[int, ...]
-    least: np.ndarray
-    before: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return int(self.before[-1])
-
-    def split(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Which file each run of the ascending ``keys`` would be in."""
-        cut = [0, *np.searchsorted(keys, self.least[1:]), len(keys)]
-        return ((n, slice(a, b)) for n, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b)
-
-    def find(self, folder: str, keys: np.ndarray) -> np.ndarray:
-        """Place of each of the ascending ``keys`` in the whole order; -1 if it isn't there."""
-        out = np.full(len(keys), -1, np.int64)
-        for n, run in self.split(keys) if self.files else ():
-            there = _load(folder, f"{self.kind}-{self.files[n]}")
-            at = np.minimum(np.searchsorted(there, keys[run]), len(there) - 1)
-            out[run] = np.where(there[at] == keys[run], self.before[n] + at, -1)
-        return out
-
-    def take(self, folder: str, name: str, at: np.ndarray) -> np.ndarray:
-        """Entries of another array kept in the same order, at ascending places."""
-        runs = []
-        for n, file in enumerate(self.files):
-            a, b = np.searchsorted(at, self.before[n:n + 2])
-            if a < b:
-                runs.append(_load(folder, f"{name}-{file}")[at[a:b] - self.before[n]])
-        return np.concatenate(runs) if runs else np.zeros(0)
-
-
-def _ranges(kind: str, found: list) -> Ranges:
-    found = sorted(found, key=lambda r: r["part"])
-    return Ranges(kind, tuple(r["part"] for r in found), np.array([int(r["least"]) for r in found], np.uint64),
-                  np.concatenate([[0], np.cumsum([r["size"] for r in found])]).astype(np.int64))
-
-
 def discounts(of: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2 and more, from how many entries have the counts 1 to 4.
 
@@ -243,7 +117,7 @@ class LanguageModel:
     def _context(self, name: str, ids: np.ndarray) -> np.ndarray:
         """Numbers of the words that begin pairs; the start of a text comes after all words."""
         inside = ids < self.vocabulary.size
-        start = _load(self.folder, f"{name}-start")
+        start = load(self.folder, f"{name}-start")
         return np.concatenate([self.vocabulary.take(self.folder, name, ids[inside]), np.repeat(start, (~inside).sum())])
 
 
@@ -256,16 +130,15 @@ def train(docs: DataFrame, ranges: int | None = None) -> LanguageModel:
     """
     spark = docs.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = mounted_folder(work_path(spark, "language-model"))
-    os.makedirs(folder, exist_ok=True)
+    folder = new_folder(spark, "language-model")
     texts = docs.select("text")
     vocabulary, total, ends = _count_words(texts, folder, ranges)
     if not total:
-        none = _ranges("pairs", [])
+        none = ranges_of("pairs", [])
         return LanguageModel(folder, vocabulary, none, 0, discounts(np.zeros(4)), discounts(np.zeros(4)), 1.0)
     found = _count_pairs(texts, folder, ranges, vocabulary, total, ends)
     stats = found.where("least is not null").select("part", "least", "size", "of").collect()
-    pairs = _ranges("pairs", stats)
+    pairs = ranges_of("pairs", stats)
     pair_discounts = discounts(np.sum([r["of"] for r in stats], 0))
     of = _finish_words(found, folder, vocabulary, pair_discounts)
     word_discounts = discounts(of[:4])
@@ -277,14 +150,14 @@ def _count_words(texts: DataFrame, folder: str, ranges: int) -> tuple[Ranges, in
     width = np.uint64(2**64 // ranges + 1)
 
     def count(batches):
-        return _counted(batches, lambda column: tokens(column)[0], lambda keys: keys // width)
+        return counted(batches, lambda column: tokens(column)[0], lambda keys: keys // width)
 
     def gather(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        keys, counts = _received(table)
-        _save(folder, f"words-{part}", keys)
-        _save(folder, f"counts-{part}", counts)
-        _save(folder, f"up-to-{part}", np.cumsum(counts) - counts)
+        keys, counts = received(table)
+        save(folder, f"words-{part}", keys)
+        save(folder, f"counts-{part}", counts)
+        save(folder, f"up-to-{part}", np.cumsum(counts) - counts)
         ends = counts[keys == END].sum()
         return pa.table({"part": [part], "least": [str(int(part * width))], "size": [len(keys)],
                          "total": [int(counts.sum())], "ends": [int(ends)]})
@@ -292,7 +165,7 @@ def _count_words(texts: DataFrame, folder: str, ranges: int) -> tuple[Ranges, in
     sent = map_arrow(texts, count, "part int, keys binary, counts binary")
     rows = sent.groupBy("part").applyInArrow(
         gather, "part long, least string, size long, total long, ends long").collect()
-    vocabulary = _ranges("words", rows)
+    vocabulary = ranges_of("words", rows)
     totals = [r["total"] for r in sorted(rows, key=lambda r: r["part"])]
     with open(os.path.join(folder, "totals.json"), "w") as out:
         json.dump(np.concatenate([[0], np.cumsum(totals)]).astype(int).tolist(), out)
@@ -331,9 +204,9 @@ def _count_pairs(texts: DataFrame, folder: str, ranges: int, vocabulary: Ranges,
 
     def gather(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        keys, counts = _received(table)
-        _save(folder, f"pairs-{part}", keys)
-        _save(folder, f"times-{part}", counts.astype(np.uint32) if counts.max() < 2**32 else counts)
+        keys, counts = received(table)
+        save(folder, f"pairs-{part}", keys)
+        save(folder, f"times-{part}", counts.astype(np.uint32) if counts.max() < 2**32 else counts)
         first, *mass = add_up(keys >> _UP, counts, *(((counts == n) if n < 3 else (counts > 2)).astype(np.uint64)
                                                      for n in (1, 2, 3)))
         second, variety = add_up(keys & _LOW, np.ones(len(keys), np.uint64))
@@ -348,7 +221,7 @@ def _count_pairs(texts: DataFrame, folder: str, ranges: int, vocabulary: Ranges,
             ("part", pa.int32()), ("least", pa.string()), ("size", pa.int64()), ("of", pa.list_(pa.int64())),
             ("kind", pa.string()), ("ids", pa.binary()), ("values", pa.list_(pa.binary()))]))
 
-    sent = map_arrow(texts, lambda batches: _counted(batches, pairs_of, range_of), "part int, keys binary, counts binary")
+    sent = map_arrow(texts, lambda batches: counted(batches, pairs_of, range_of), "part int, keys binary, counts binary")
     return materialize(sent.groupBy("part").applyInArrow(
         gather, "part int, least string, size long, of array<long>, kind string, ids binary, values array<binary>"),
         "pair-figures")
@@ -371,7 +244,7 @@ def _finish_words(found: DataFrame, folder: str, vocabulary: Ranges, cut: np.nda
                 rest[at] += cut[1] * values[1] + cut[2] * values[2] + cut[3] * values[3]
         name = part if part >= 0 else "start"
         for kind, array in (("variety", variety), ("mass", mass), ("rest", rest.astype(np.float32))):
-            _save(folder, f"{kind}-{name}", array)
+            save(folder, f"{kind}-{name}", array)
         return pa.table({"of": pa.array([[int((variety == n).sum()) for n in (1, 2, 3, 4)]], pa.list_(pa.int64()))})
 
     rows = (found.where("kind is not null").select("part", "kind", "ids", "values")

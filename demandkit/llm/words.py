@@ -30,7 +30,15 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the offset of each document in them (one more than rows)."""
     if column.null_count:
         column = column.fill_null("")
-    column = column.cast(pa.large_string())
+    return flat_bytes(column.cast(pa.large_string()))
+
+
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a column of bytes without nulls."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if pa.types.is_binary(column.type):
+        column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None or at[-1] == at[0]:

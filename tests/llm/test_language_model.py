@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from demandkit.llm import language_model as lm
+from demandkit.llm import sorted_arrays
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -88,10 +89,10 @@ def test_empty_corpus(spark):
 
 def test_packing_is_exact():
     numbers = np.unique(np.random.default_rng(0).integers(0, 2**64, 1000, np.uint64))
-    assert (lm.unpack(lm.pack(numbers)) == numbers).all() and len(lm.unpack(lm.pack(numbers[:0]))) == 0
+    assert (sorted_arrays.unpack(sorted_arrays.pack(numbers)) == numbers).all() and len(sorted_arrays.unpack(sorted_arrays.pack(numbers[:0]))) == 0
 
 
 def test_unmounted_folders_are_refused():
-    assert lm.mounted_folder("file:///a/b") == "/a/b" and lm.mounted_folder("/a") == "/a"
+    assert sorted_arrays.mounted_folder("file:///a/b") == "/a/b" and sorted_arrays.mounted_folder("/a") == "/a"
     with pytest.raises(ValueError):
-        lm.mounted_folder("hdfs://name/a")
+        sorted_arrays.mounted_folder("hdfs://name/a")
