@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.session import materialize
+
 
 def error_rate(preds: DataFrame) -> DataFrame:
     """Rows and share of rows whose prediction differs from the label (null for no rows)."""
@@ -90,7 +92,8 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "score"
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("neg"),
     )
-    ranked = per_score.repartitionByRange("s").withColumn("pid", F.spark_partition_id())
+    # Written once: both branches below must see the same range borders, which are drawn from a sample.
+    ranked = materialize(per_score.repartitionByRange("s").withColumn("pid", F.spark_partition_id()), "ranked-scores")
     totals = ranked.groupBy("pid").agg(F.sum("neg").alias("part_neg"))
     before = totals.select("pid", (F.sum("part_neg").over(Window.orderBy("pid")) - F.col("part_neg")).alias("offset"))
     local = F.sum("neg").over(Window.partitionBy("pid").orderBy("s").rowsBetween(Window.unboundedPreceding, -1))

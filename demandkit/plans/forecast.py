@@ -34,7 +34,7 @@ def slot_features(spark: SparkSession, folder: str, out_path: str | None = None)
     """Per district and slot feature rows; written partitioned by day and returned read back."""
     out_path = out_path or work_path(spark, "slot_features")
     features, _, _ = feature_table(spark, folder)
-    src.write_partitioned(features, out_path)
+    src.write_partitioned(features, out_path, whole=True)
     return spark.read.parquet(out_path).select(*features.columns)
 
 

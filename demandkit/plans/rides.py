@@ -80,13 +80,14 @@ FROM leg
 """
 
 
-def write_clean_orders(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[str, str]:
+def write_clean_orders(spark: SparkSession, raw: DataFrame, out_dir: str, whole: bool = False) -> tuple[str, str]:
     """Write the clean order table (partitioned by day) and the quarantine beside it.
 
-    Returns the two paths.  Rerunning over the same days replaces those days.
+    Returns the two paths.  Rerunning over the same days replaces those days;
+    with ``whole`` it replaces the table.
     """
     clean_path, quarantine_path = f"{out_dir}/orders", f"{out_dir}/orders_quarantine"
-    src.write_partitioned(src.clean_orders(raw), clean_path)
+    src.write_partitioned(src.clean_orders(raw), clean_path, whole=whole)
     src.quarantine_orders(raw).write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path
 
@@ -95,7 +96,7 @@ def load_ride_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, type and slot raw orders; write them partitioned by day; return the written table."""
     out_dir = work_path(spark, "ride_tables")
     clean_path, _ = write_clean_orders(spark, read_table(spark, folder, "ride_requests"), out_dir)
-    return spark.read.parquet(clean_path).select(*src.CLEAN_ORDER_COLUMNS)
+    return src.read_clean_orders(spark, clean_path)
 
 
 LOAD_RIDE_REQUESTS_SQL = "WITH " + VALID_ORDERS_SQL + r"""
@@ -128,7 +129,7 @@ def upsert_current_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every order delivery into a fresh current-state table; return that table."""
     table = work_path(spark, "current_orders")
     merge_into_current(spark, versions(read_table(spark, folder, "ride_requests")), table)
-    return spark.read.parquet(table).select(*src.CLEAN_ORDER_COLUMNS)
+    return src.read_clean_orders(spark, table)
 
 
 CURRENT_ORDERS_SQL = r"""
@@ -239,7 +240,7 @@ def prepare_ride_tables(spark: SparkSession, folder: str, out_dir: str | None =
     """
     out_dir = out_dir or work_path(spark, "ride_tables")
     raw_orders = read_table(spark, folder, "ride_requests")
-    clean_path, quarantine_path = write_clean_orders(spark, raw_orders, out_dir)
+    clean_path, quarantine_path = write_clean_orders(spark, raw_orders, out_dir, whole=True)
     others = {
         "district_map": load_district_map(spark, folder),
         "district_poi": load_district_poi(spark, folder),
@@ -250,7 +251,7 @@ def prepare_ride_tables(spark: SparkSession, folder: str, out_dir: str | None =
     for name, df in others.items():
         path = f"{out_dir}/{name}"
         if name == "traffic_jams":
-            src.write_partitioned(df, path)
+            src.write_partitioned(df, path, whole=True)
         else:
             df.write.mode("overwrite").parquet(path)
         paths[name] = path
@@ -478,7 +479,7 @@ def flatten_orders(spark: SparkSession, folder: str, out_path: str | None = None
     """One wide row per current order; written partitioned by day and returned read back."""
     out_path = out_path or work_path(spark, "flat_orders")
     flat = flat_orders(spark, folder)
-    src.write_partitioned(flat, out_path)
+    src.write_partitioned(flat, out_path, whole=True)
     return spark.read.parquet(out_path).select(*[c for c in flat.columns if c != "day"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.session import read_table, work_path
-from demandkit.sources.rides import CLEAN_ORDER_COLUMNS
+from demandkit.sources.rides import read_clean_orders
 from demandkit.streaming import orders as stream
 
 
@@ -15,7 +15,7 @@ def ingest_orders_stream(spark: SparkSession, folder: str, out_dir: str | None =
     table = f"{out_dir}/current_orders"
     stream.run_ingest(spark, folder, table, f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
                       file_glob="ride_requests.parquet")
-    return spark.read.parquet(table).select(*CLEAN_ORDER_COLUMNS)
+    return read_clean_orders(spark, table)
 
 
 def stream_district_gap(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

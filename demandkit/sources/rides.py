@@ -16,7 +16,7 @@ results on storage partitioned by day so later jobs prune by date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions.timeslots import legacy_slot_of, parse_time, slot_key, slot_of
@@ -33,8 +33,13 @@ CLEAN_ORDER_COLUMNS = [
     "price", "order_ts", "day", "slot", "time_slot", "ingested_at",
 ]
 
+CLEAN_ORDER_TYPES = (
+    "order_id string, driver_id string, passenger_id string, start_district string, dest_district string, "
+    "price double, order_ts timestamp_ntz, day date, slot int, time_slot string, ingested_at timestamp_ntz"
+)
+
 # A price is a plain decimal number once spaces are trimmed.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def answered(driver_id: Column | str = "driver_id") -> Column:
@@ -198,17 +203,23 @@ def latest_traffic_per_slot(traffic: DataFrame) -> DataFrame:
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> None:
+def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
+    """A written table of clean orders; without any order it is empty, with the same columns."""
+    return spark.read.schema(CLEAN_ORDER_TYPES).parquet(path).select(*CLEAN_ORDER_COLUMNS)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "day", whole: bool = False) -> None:
     """Write Parquet partitioned by ``partition_col``, replacing only the partitions present.
 
     Dynamic partition overwrite makes a rerun over the same days replace
-    those days instead of appending duplicates.  The rows are rebalanced by
+    those days instead of appending duplicates.  With ``whole`` the table is
+    replaced entirely, so days that are no longer in the input go.  The rows are rebalanced by
     the partition column first, so each day gets a few well-sized files
     instead of one small file per task; adaptive execution splits a hot day.
     """
     (
         df.hint("rebalance", partition_col).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
