@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from demandkit.llm import words
 from demandkit.llm.components import connected_components
 from demandkit.llm.workers import map_arrow
-from demandkit.session import materialize
+from demandkit.session import bounded_broadcast, materialize
 
 TREES = 24
 DEPTH = 6
 LEAST_DEPTH = 3
 REGION = 8
 REACH = 4
+LEAST_TREES = 2
 ROWS_PER_RANGE = 50_000
 
 _random = np.random.default_rng(20)
@@ -93,11 +94,12 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), f"S{4 * DEPTH}")
         raw = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * DEPTH), len(marks), [None, pa.py_buffer(marks.tobytes())])
         yield pa.record_batch([pa.array(np.tile(np.arange(TREES, dtype=np.int32), batch.num_rows)), raw.cast(pa.binary()),
-                               pa.array(np.repeat(batch.column("doc").to_numpy(), TREES))], names=["tree", "key", "doc"])
+                               *(pa.array(np.repeat(batch.column(c).to_numpy(), TREES)) for c in ("doc", "size"))],
+                              names=["tree", "key", "doc", "size"])
 
 
-def neighbours(tree: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Candidate pairs among rows sorted by tree and key (``keys``: a row of ``DEPTH`` numbers each).
+def neighbours(tree: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidate pairs, and whether each is from a crowded region, among rows sorted by tree and key (``keys``: a row of ``DEPTH`` numbers each).
 
     Rows at most ``REACH`` places apart are candidates if they share the least
     prefix.  All rows of a region are, too; a region is the largest group with a
@@ -105,7 +107,7 @@ def neighbours(tree: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np
     """
     n = len(docs)
     if n < 2:
-        return docs[:0], docs[:0]
+        return docs[:0], docs[:0], np.zeros(0, bool)
     same = np.column_stack([tree[1:] == tree[:-1], keys[1:] == keys[:-1]])
     common = np.cumprod(same, axis=1).sum(1) - 1
     crowd = np.concatenate([[0], np.cumsum(common < LEAST_DEPTH)])
@@ -123,16 +125,49 @@ def neighbours(tree: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np
             left.append(at)
             right.append(at + reach)
         done |= small
-    a, b = docs[np.concatenate(left)], docs[np.concatenate(right)]
-    return np.minimum(a, b), np.maximum(a, b)
+    left, right = np.concatenate(left), np.concatenate(right)
+    a, b = docs[left], docs[right]
+    return np.minimum(a, b), np.maximum(a, b), (np.bincount(crowd)[crowd] > REGION)[left]
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [(b.column("tree").to_numpy(), b"".join(b.column("key").to_pylist()), b.column("doc").to_numpy()) for b in batches]
-    if rows:
-        keys = np.frombuffer(b"".join(k for _, k, _ in rows), ">u4").reshape(-1, DEPTH)
-        a, b = neighbours(np.concatenate([t for t, _, _ in rows]), keys, np.concatenate([d for _, _, d in rows]))
-        yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+def _candidates(percent: int):
+    """Candidates among sorted rows, without those whose sets differ too much in size to be alike enough."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches), names)
+        tree, doc, size = (rows.column(c).to_numpy() for c in ("tree", "doc", "size"))
+        keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u4").reshape(-1, DEPTH)
+        a, b, crowded = neighbours(tree, keys, np.arange(len(doc)))
+        fit = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+        a, b, crowded = doc[a[fit]], doc[b[fit]], crowded[fit]
+        yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(crowded)],
+                              names=["a", "b", "crowded"])
+
+    names = pa.schema([("tree", pa.int32()), ("key", pa.binary()), ("doc", pa.int64()), ("size", pa.int64())])
+    return work
+
+
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures agree about as often as ``percent`` asks, with five standard errors to spare.
+
+    One byte of each minimal hash is enough to compare, and much smaller than the sets.
+    """
+    share = percent / 100
+    least = share - 5 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [x[3::4] for x in batch.column("signature").to_pylist()]
+            yield pa.record_batch([batch.column("doc"), pa.array(short, pa.binary())], names=["doc", "short"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH) for c in ("x", "y"))
+            yield batch.select(["a", "b", "trees"]).filter(pa.array((x == y).mean(1) >= least))
+
+    short = map_arrow(classes.select("doc", "signature"), shorten, "doc long, short binary")
+    both = (pairs.join(short.select(F.col("doc").alias("a"), F.col("short").alias("x")), "a")
+            .join(short.select(F.col("doc").alias("b"), F.col("short").alias("y")), "b"))
+    return map_arrow(both.select("a", "b", "trees", "x", "y"), compare, "a long, b long, trees long")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,9 +181,11 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("hashes").alias("set_a")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("hashes").alias("set_b")), "b"))
-    return map_arrow(both.select("a", "b", "set_a", "set_b"), work, "a long, b long")
+    # Pairs are small next to sets: while their number allows it, they go to the sets rather than the sets to them.
+    known = bounded_broadcast(pairs)
+    first = sets.select(F.col("doc").alias("a"), F.col("hashes").alias("set_a")).join(known, "a")
+    second = sets.select(F.col("doc").alias("b"), F.col("hashes").alias("set_b")).join(known, "b", "left_semi")
+    return map_arrow(first.join(second, "b").select("a", "b", "set_a", "set_b"), work, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -164,25 +201,29 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     # Equal sets are one class from here on, however many documents have them.
     classes = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy("x", "y", "n_shingles")
                           .agg(F.min(F.struct("doc_id", "signature")).alias("least"))
-                          .select("x", "y", F.col("least.doc_id").cast("long").alias("doc"), "least.signature"), "classes")
-    trees = map_arrow(classes.select("doc", "signature"), _trees, "tree int, key binary, doc long")
+                          .select("x", "y", F.col("least.doc_id").cast("long").alias("doc"), "least.signature",
+                                  F.col("n_shingles").alias("size")), "classes")
+    trees = map_arrow(classes.select("doc", "signature", "size"), _trees, "tree int, key binary, doc long, size long")
     ranges = max(1, classes.count() * TREES // ROWS_PER_RANGE)
     ordered = trees.repartitionByRange(ranges, "tree", "key", "doc").sortWithinPartitions("tree", "key", "doc")
-    pairs = materialize(map_arrow(ordered, _candidates, "a long, b long").where("a <> b")
-                        .groupBy("a", "b").agg(F.count("*").alias("trees")), "candidates")
+    # Where a region is compared in full, alike documents meet in about half of the
+    # trees; a pair that meets in one alone is a chance hit. Crowded regions keep all.
+    pairs = materialize(_promising(map_arrow(ordered, _candidates(percent), "a long, b long, crowded boolean").where("a <> b")
+                        .groupBy("a", "b").agg(F.count("*").alias("trees"), F.max("crowded").alias("crowded"))
+                        .where((F.col("trees") >= LEAST_TREES) | F.col("crowded")).drop("crowded"), classes, percent), "candidates")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     sets = materialize(_sets(docs, asked, width), "shingles")
     # Each document is first compared with its likeliest partner; after that,
     # only candidates in different components still matter.
-    likeliest = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("of"), "trees", F.col("a"), F.col("b")),
+    likeliest = materialize(pairs.select(F.explode(F.array(F.struct(F.col("a").alias("of"), "trees", F.col("a"), F.col("b")),
                                                 F.struct(F.col("b").alias("of"), "trees", F.col("a"), F.col("b")))).alias("x"))
-                 .groupBy("x.of").agg(F.max(F.struct("x.trees", "x.a", "x.b")).alias("x")).select("x.a", "x.b").distinct())
+                 .groupBy("x.of").agg(F.max(F.struct("x.trees", "x.a", "x.b")).alias("x")).select("x.a", "x.b").distinct(), "likeliest")
     links = materialize(_confirm(likeliest, sets, percent), "confirmed")
     parts = materialize(connected_components(links), "parts")
     where = lambda side: parts.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-    rest = (pairs.join(likeliest, ["a", "b"], "left_anti").join(where("a"), "a", "left").join(where("b"), "b", "left")
-            .where(~F.coalesce("of_a", "a").eqNullSafe(F.coalesce("of_b", "b"))).select("a", "b"))
+    rest = materialize(pairs.join(likeliest, ["a", "b"], "left_anti").join(where("a"), "a", "left").join(where("b"), "b", "left")
+                       .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"), "rest")
     repeated = (signed.where("n_shingles > 0").join(classes.select("x", "y", "doc"), ["x", "y"])
                 .where("doc_id <> doc").select(F.col("doc_id").cast("long").alias("a"), F.col("doc").alias("b")))
     parts = connected_components(links.unionByName(_confirm(rest, sets, percent)).unionByName(repeated))

@@ -87,5 +87,6 @@ def test_components_of_chains_stars_and_cycles(spark):
 def test_every_member_of_a_small_region_is_compared():
     keys = np.zeros((5, near_duplicates.DEPTH), ">u4")
     keys[:, near_duplicates.LEAST_DEPTH:] = np.arange(5)[:, None]
-    a, b = near_duplicates.neighbours(np.zeros(5, np.int32), keys, np.arange(5))
+    a, b, crowded = near_duplicates.neighbours(np.zeros(5, np.int32), keys, np.arange(5))
     assert set(zip(a.tolist(), b.tolist())) == {(i, j) for j in range(5) for i in range(j)}
+    assert not crowded.any()
