@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from demandkit.llm import words
 from demandkit.llm.sorted_arrays import Ranges, counted, new_folder, ranges_of, received, save
 from demandkit.llm.workers import map_arrow
-from demandkit.session import materialize
+from demandkit.session import bounded_broadcast, materialize
 
-GRAM = 16
+GRAM = 32
 MOST_STARTS = 60  # of one stretch: their marks fit in one 64-bit number
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,7 +41,10 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     if len(data) < length:
         return none.astype(np.uint64), none, none, none
     eight = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), strides=(1,))
-    grams = eight[:-8] * _ODD + eight[8:]
+    count = len(data) - GRAM + 1
+    grams = eight[:count].copy()
+    for k in range(8, GRAM, 8):
+        grams = grams * _ODD + eight[k:k + count]
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0xFF51AFD7ED558CCD)
     grams ^= grams >> np.uint64(29)
@@ -177,6 +180,14 @@ def find_repeats(docs: DataFrame, length: int = 50, ranges: int | None = None) -
             .where("bits <> 0").groupBy("doc").agg(F.collect_list(F.struct("at", "n", "bits")).alias("marks")))
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``copy_id`` and ``copy_of`` (a hash of the text) of documents whose whole text an earlier one has."""
+    rows = texts.where("doc_id is not null").select("doc_id", "same", F.xxhash64(F.lit(1), "text").alias("also"))
+    groups = rows.groupBy("same", "also").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
+    return materialize(rows.join(groups, ["same", "also"]).where("doc_id > first")
+                       .select(F.col("doc_id").alias("copy_id"), F.col("same").alias("copy_of")).distinct(), "copies")
+
+
 def _covered(size: int, marks: list, length: int) -> np.ndarray:
     """Which bytes of a document lie in a repeated string."""
     edge = np.zeros(size + 1, np.int32)
@@ -199,18 +210,25 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, ranges: int | None
         for batch in batches:
             for part in words.slices(batch):
                 out = []
-                for text, marks in zip(part.column("text").to_pylist(), part.column("marks").to_pylist()):
+                for text, marks, copy in zip(*(part.column(c).to_pylist() for c in ("text", "marks", "copy"))):
                     raw = (text or "").encode()
                     gone = _covered(len(raw), marks or [], length)
+                    if copy and len(raw) >= length:
+                        gone[:] = True
                     spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                    kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if marks else raw
+                    kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if spans else raw
                     out.append((len(raw), int(gone.sum()), spans, kept))
                 columns = list(zip(*out))
                 yield pa.record_batch([part.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
                                        pa.array(columns[3], pa.binary())],
                                       names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    marks = find_repeats(docs, length, ranges)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("same"))
+    # Whole copies of an earlier document need no search: every string of theirs stands in it.
+    copies = bounded_broadcast(_later_copies(texts))
+    texts = texts.join(copies, (F.col("doc_id") == F.col("copy_id")) & (F.col("same") == F.col("copy_of")), "left").select(
+        "doc_id", "text", F.col("copy_id").isNotNull().alias("copy"))
+    marks = find_repeats(texts.where("not copy"), length, ranges)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "marks")
+    joined = texts.join(marks, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "copy", "marks")
     return map_arrow(joined, work, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
