@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from demandkit.session import bounded_broadcast, materialize
 
 GRAM = 32
 MOST_STARTS = 60  # of one stretch: their marks fit in one 64-bit number
+RANGE_BYTES = 32_000_000  # of text behind each range of anchors
+BLOCK_BYTES = 100_000  # of stretches in one transform
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,18 +57,22 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
         size *= 2
     if size < width:
         least = np.minimum(least[:len(grams) - width + 1], least[width - size:])
+    # A run ends where the anchor changes, and where a document has no room for another string.
     room = np.maximum(np.diff(offsets) - length + 1, 0)
-    doc = np.repeat(np.arange(len(room)), room)
-    start = np.arange(len(doc)) - np.repeat(np.cumsum(room) - room, room) + offsets[doc]
-    anchor = least[start]
-    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])])[:len(doc)]
+    new = np.concatenate([[True], least[1:] != least[:-1], [True]])
+    full = np.flatnonzero(room)
+    new[offsets[full]] = True
+    new[offsets[full] + room[full]] = True
     run = np.flatnonzero(new)
-    count = np.diff(np.append(run, len(doc)))
+    count, run = np.diff(run), run[:-1]
+    doc = np.searchsorted(offsets, run, "right") - 1
+    inside = run < offsets[doc] + room[doc]
+    run, count, doc = run[inside], count[inside], doc[inside]
+    anchor = words.mix(least[run])  # minima crowd at the low end; mixed, they spread over all ranges
     parts = -(-count // MOST_STARTS)
     step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    first = np.repeat(run, parts) + step * MOST_STARTS
     starts = np.minimum(np.repeat(count, parts) - step * MOST_STARTS, MOST_STARTS)
-    return anchor[first], doc[first], start[first], starts
+    return np.repeat(anchor, parts), np.repeat(doc, parts), np.repeat(run, parts) + step * MOST_STARTS, starts
 
 
 def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,36 +83,38 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     length n becomes one of length n + 1 in front of that byte; so each round
     extends all borders found so far by one byte.
     """
-    n = len(text)
-    rank, known = text.astype(np.uint64), 1
-    order = np.argsort(rank, kind="stable")
+    n, known = len(text), 8
+    ring = np.concatenate([text, np.resize(text, known)]).tobytes()
+    key = np.ndarray((n,), ">u8", ring, strides=(1,)).astype(np.uint64)
+    order = np.argsort(key)
     while known < length:
-        key = rank * np.uint64(n + 256) + np.roll(rank, -known)
-        order = np.argsort(key, kind="stable")
         step = key[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.concatenate([[0], step[1:] != step[:-1]])).astype(np.uint64)
+        key = rank * np.uint64(n) + np.roll(rank, -known)
+        order = np.argsort(key)
         known *= 2
     transform = text[order - 1]
-    by_byte = np.argsort(transform, kind="stable")  # place of each row once its byte is put in front
-    before, after = by_byte[:-1], by_byte[1:]
+    by_byte = np.argsort(transform, kind="stable").astype(np.int32)  # place of each row once its byte is put in front
     border = np.zeros(n, bool)
     border[0] = True
-    border[1:] = transform[after] != transform[before]
+    border[1:] = transform[by_byte[1:]] != transform[by_byte[:-1]]
     open_ = np.flatnonzero(~border[1:])
-    for _ in range(1, length):
+    before, after = by_byte[open_], by_byte[open_ + 1]
+    for known in range(1, length):
+        passed = np.cumsum(border, dtype=np.int32)
+        border[open_ + 1] = passed[after] > passed[before]
+        if known % 8 == 0:  # rows whose border is found stay so; now and then they are set aside
+            still = ~border[open_ + 1]
+            open_, before, after = open_[still], before[still], after[still]
         if not len(open_):
             break
-        passed = np.cumsum(border)
-        found = passed[after[open_]] > passed[before[open_]]
-        border[open_[found] + 1] = True
-        open_ = open_[~found]
     return order, border
 
 
 def _first_holders(length: int):
     """For each stretch of a group: the smallest document id that has each of its strings."""
-    def work(table: pa.Table) -> pa.Table:
+    def block(table: pa.Table) -> pa.Table:
         data, offsets = words.flat_bytes(table.column("stretch").combine_chunks())
         size = np.diff(offsets)
         order, border = common_prefixes(data, length)
@@ -118,12 +127,22 @@ def _first_holders(length: int):
         at = np.concatenate([[0], np.cumsum(size - length + 1)]).astype(np.int32)
         return pa.table({"x": table.column("x"), "y": table.column("y"), "holders": pa.ListArray.from_arrays(at, out[whole])})
 
+    def work(table: pa.Table) -> pa.Table:
+        # Only stretches with one anchor can share a string, so a transform takes whole anchors, few enough for the cache.
+        table = table.sort_by("anchor")
+        anchor = table.column("anchor").to_numpy()
+        ends = np.cumsum(pc.binary_length(table.column("stretch")).to_numpy().astype(np.int64))
+        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        of = (ends[first] // BLOCK_BYTES)
+        cut = [*first[np.concatenate([[True], of[1:] != of[:-1]])], len(anchor)]
+        return pa.concat_tables(block(table.slice(a, b - a)) for a, b in zip(cut[:-1], cut[1:]))
+
     return work
 
 
 def _shared_anchors(texts: DataFrame, length: int, ranges: int, folder: str) -> Ranges:
     """Write the anchors that at least two documents have."""
-    width = np.uint64(2**64 // ranges + 1)
+    width = np.uint64(min(2**64 // ranges + 1, 2**64 - 1))
 
     def anchors(column: pa.Array) -> np.ndarray:
         anchor, doc, _, _ = stretches(*words.flat(column), length)
@@ -152,9 +171,9 @@ def find_repeats(docs: DataFrame, length: int = 50, ranges: int | None = None) -
     repeat, the first start in the highest).
     """
     spark = docs.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_folder(spark, "anchors")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
+    ranges = ranges or 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
     shared = _shared_anchors(texts, length, ranges, folder)
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -173,7 +192,7 @@ def find_repeats(docs: DataFrame, length: int = 50, ranges: int | None = None) -
         "*", F.xxhash64("stretch").alias("x"), F.xxhash64(F.lit(1), "stretch").alias("y"))
     distinct = found.groupBy("anchor", "x", "y", "stretch").agg(F.min("doc").alias("first"))
     groups = F.pmod(F.xxhash64("anchor"), F.lit(4 * ranges))
-    ship = distinct.select(groups.alias("part"), "x", "y", "stretch", "first")
+    ship = distinct.select(groups.alias("part"), "anchor", "x", "y", "stretch", "first")
     holders = materialize(ship.groupBy("part").applyInArrow(_first_holders(length), "x long, y long, holders array<long>"), "holders")
     bits = F.aggregate("holders", F.lit(0).cast("long"), lambda bits, h: bits * 2 + (h < F.col("doc")).cast("long"))
     return (found.select("x", "y", "doc", "at", "n").join(holders, ["x", "y"]).select("doc", "at", "n", bits.alias("bits"))
