@@ -140,6 +140,43 @@ def regression_forecast(features: DataFrame, test_day: datetime.date, reg_param:
     return out, fitted
 
 
+PROFILE_INPUTS = ("same_weekday", "same_slot", "whole_district")
+
+
+def profile_frame(gaps: DataFrame, districts: DataFrame, first: datetime.date, last: datetime.date,
+                  ahead: int) -> DataFrame:
+    """Counts from ``first`` to ``last`` and ``ahead`` later days without counts, with means over the other days.
+
+    For each target there is a mean over the same district, slot and weekday
+    (over all weekdays if there is no other such day), the same district and
+    slot, and the whole district.  A row's own count is left out of its means,
+    so a model learns from them what they tell about a day not yet seen.
+    """
+    weekday = (F.dayofweek("day") + 5) % 7 + 1
+    rows = (slot_grid(districts, first, last + datetime.timedelta(days=ahead))
+            .join(gaps.select("district_hash", "day", "slot", "demand", "supply"), ["district_hash", "day", "slot"], "left")
+            .withColumn("weekday", weekday.cast("int")))
+    keys = dict(zip(PROFILE_INPUTS, (["district_hash", "slot", "weekday"], ["district_hash", "slot"], ["district_hash"])))
+    for target in ("demand", "supply"):
+        rows = rows.withColumn(target, F.when(F.col("day") <= F.lit(last), F.coalesce(target, F.lit(0)).cast("double")))
+        own = F.coalesce(target, F.lit(0.0))
+        for name, key in reversed(keys.items()):
+            w = Window.partitionBy(*key)
+            others = F.count(target).over(w) - F.col(target).isNotNull().cast("int")
+            mean = F.try_divide(F.sum(target).over(w) - own, others)
+            wider = F.col(f"{target}_same_slot") if name == "same_weekday" else F.lit(0.0)
+            rows = rows.withColumn(f"{target}_{name}", F.coalesce(mean, wider))
+    return rows
+
+
+def fit_profile_model(frame: DataFrame, target: str):
+    """Linear model of one target from its means, fitted on the days with counts."""
+    inputs = [f"{target}_{name}" for name in PROFILE_INPUTS]
+    stages = [VectorAssembler(inputCols=inputs, outputCol=f"x_{target}"),
+              LinearRegression(featuresCol=f"x_{target}", labelCol=target, predictionCol=f"raw_{target}", solver="normal")]
+    return Pipeline(stages=stages).fit(frame.where(F.col(target).isNotNull()))
+
+
 def rmse_of(preds: DataFrame, actual: str, predicted: str) -> Column:
     """Root mean squared error aggregate."""
     return F.sqrt(F.avg(F.pow(F.col(actual) - F.col(predicted), 2)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +104,33 @@ def forecast_neural_network(spark: SparkSession, folder: str, test_day: datetime
     return preds
 
 
+def forecast_new_days(spark: SparkSession, folder: str, days: int = 5, out_path: str | None = None) -> DataFrame:
+    """Forecast the ``days`` days after the last order day, beside the counts of the orders that came in later.
+
+    The models know the orders up to the last day only.  They are saved under
+    ``out_path`` and loaded again for the forecast; the error of the forecast
+    and of the historical mean are written beside them.  Later orders
+    (``test_requests``) give the real counts, 0 where there are none.
+    """
+    out_path = out_path or work_path(spark, "new-days")
+    orders, districts = _inputs(spark, folder)
+    first, last = fc.order_day_range(orders)
+    frame = materialize(fc.profile_frame(ride_ops.district_slot_gap(orders, districts), districts, first, last, days),
+                        "profiles")
+    ahead = frame.where(F.col("day") > F.lit(last)).drop("demand", "supply")
+    for target in ("demand", "supply"):
+        fc.fit_profile_model(frame, target).write().overwrite().save(f"{out_path}/model_{target}")
+        ahead = PipelineModel.load(f"{out_path}/model_{target}").transform(ahead)
+    later = ride_ops.district_slot_gap(src.clean_orders(read_table(spark, folder, "test_requests")), districts)
+    both = materialize(ahead.join(later.select("district_hash", "day", "slot", "demand", "supply"),
+                                  ["district_hash", "day", "slot"], "left").fillna(0, ["demand", "supply"]), "forecast")
+    key = ["district_id", "day", "slot", "demand", "supply"]
+    preds = both.select(*key, *[F.greatest(f"raw_{t}", F.lit(0.0)).alias(f"pred_{t}") for t in ("demand", "supply")])
+    means = both.select(*key, *[F.col(f"{t}_same_weekday").alias(f"pred_{t}") for t in ("demand", "supply")])
+    _report(spark, preds, means, f"{out_path}/test_error")
+    return preds
+
+
 def _report(spark: SparkSession, preds: DataFrame, base: DataFrame, path: str) -> None:
     model_err = preds.agg(fc.rmse_of(preds, "demand", "pred_demand"), fc.rmse_of(preds, "supply", "pred_supply")).head()
     base_err = base.agg(fc.rmse_of(base, "demand", "pred_demand"), fc.rmse_of(base, "supply", "pred_supply")).head()

@@ -46,3 +46,21 @@ def test_neural_forecast_laws(spark, sf001):
     m = preds.agg(fc.rmse_of(preds, "demand", "pred_demand")).head()[0]
     b = base.agg(fc.rmse_of(base, "demand", "pred_demand")).head()[0]
     assert m <= 1.1 * b
+
+
+def test_new_days_use_nothing_from_those_days(spark, sf001, tmp_path):
+    preds = forecast.forecast_new_days(spark, sf001, out_path=str(tmp_path / "out")).cache()
+    districts = spark.read.parquet(f"{sf001}/district_map.parquet").select("district_hash").distinct().count()
+    assert preds.count() == preds.select("district_id", "day", "slot").distinct().count() == districts * 5 * 144
+    assert preds.where((F.col("pred_demand") < 0) | (F.col("pred_supply") < 0)).count() == 0
+    assert preds.agg(F.sum("demand")).head()[0] > 0
+    error = {(r["forecaster"], r["target"]): r["rmse"] for r in spark.read.json(str(tmp_path / "out" / "test_error")).collect()}
+    for target in ("demand", "supply"):
+        assert error["model", target] <= 1.05 * error["baseline", target]
+    for name in ("ride_requests", "district_map"):
+        os.symlink(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spark.read.parquet(f"{sf001}/test_requests.parquet").limit(0).write.parquet(str(tmp_path / "test_requests.parquet"))
+    blind = forecast.forecast_new_days(spark, str(tmp_path))
+    assert blind.agg(F.sum("demand")).head()[0] == 0
+    columns = ["district_id", "day", "slot", F.round("pred_demand", 9), F.round("pred_supply", 9)]
+    assert preds.select(*columns).exceptAll(blind.select(*columns)).count() == 0
