@@ -198,6 +198,9 @@ def train_test_split(spark: SparkSession, folder: str, train: float = 0.7, seed:
     return parted.select("part", "label", "features")
 
 
+MAX_BINS = 7000
+
+
 def arity_metadata(arity: dict[int, int], width: int) -> dict:
     """ML attribute metadata declaring which vector slots are categorical and their category counts."""
     nominal = [{"idx": i, "name": f"f{i}", "num_vals": int(n)} for i, n in sorted(arity.items())]
@@ -205,29 +208,32 @@ def arity_metadata(arity: dict[int, int], width: int) -> dict:
     return {"ml_attr": {"attrs": {"nominal": nominal, "numeric": numeric}, "num_attrs": width}}
 
 
-def delay_tree(spark: SparkSession, folder: str, out_path: str | None = None, seed: int = SEED) -> DataFrame:
+def delay_tree(spark: SparkSession, folder: str, out_path: str | None = None, seed: int = SEED,
+               leaf_share: float = 0.1) -> DataFrame:
     """Fit a gini tree (depth 9, at most 7,000 bins) with categorical splits on the training part.
 
     The fitted tree and its test error are saved under ``out_path``; the
-    result holds the label and prediction of every test row.
+    result holds the label and prediction of every test row.  The delay signal
+    is weak: a leaf holds at least ``leaf_share`` of the training rows, which
+    keeps the tree from memorising noise.  A feature with more categories than
+    bins is an error.
     """
     out_path = out_path or work_path(spark, "delay_tree")
     arity = {r["feature"]: r["categories"] for r in categorical_arity(spark, folder).collect()}
+    most = max(arity.values(), default=0)
+    if most > MAX_BINS:
+        raise ValueError(f"a categorical feature has {most} categories; the tree splits at most {MAX_BINS}")
     split = train_test_split(spark, folder, seed=seed).cache()
-    n_train = split.where(F.col("part") == "train").count()
-    # Spark caps the bin count at the number of training rows, and a
-    # categorical feature needs a bin per category; a feature with more
-    # categories than that is split as an ordered code instead.
-    usable = {i: n for i, n in arity.items() if n <= min(7000, n_train)}
     parts = split.select("part", "label",
-                         array_to_vector("features").alias("features", metadata=arity_metadata(usable, 8)))
-    train = parts.where(F.col("part") == "train")
+                         array_to_vector("features").alias("features", metadata=arity_metadata(arity, 8)))
     test = parts.where(F.col("part") == "test")
-    # The delay signal is weak; leaves of at least a tenth of the training
-    # rows keep the tree from memorising noise in the rebalanced sample.
-    min_leaf = max(1, n_train // 10)
-    tree = DecisionTreeClassifier(impurity="gini", maxDepth=9, maxBins=7000, minInstancesPerNode=min_leaf,
-                                  minInfoGain=0.01, seed=seed)
+    # Spark wants a row per category at least, so a smaller training part is
+    # repeated evenly, each copy with its share of the row's weight.
+    copies = -(-most // max(1, split.where(F.col("part") == "train").count())) or 1
+    train = (parts.where(F.col("part") == "train").withColumn("weight", F.lit(1.0 / copies))
+             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))))
+    tree = DecisionTreeClassifier(impurity="gini", maxDepth=9, maxBins=MAX_BINS, minWeightFractionPerNode=leaf_share,
+                                  weightCol="weight", minInfoGain=0.01, seed=seed)
     model = tree.fit(train)
     model.write().overwrite().save(f"{out_path}/model")
     scored = model.transform(test).select("label", "prediction").cache()

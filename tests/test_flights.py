@@ -53,6 +53,13 @@ def test_split_is_complete_and_near_seventy_percent(spark, sf001):
     assert abs(train - 0.7 * n) <= 3 * math.sqrt(0.21 * n) + 1
 
 
+def test_delay_tree_with_fewer_rows_than_categories(spark, tiny):
+    most = flights.categorical_arity(spark, tiny).agg(F.max("categories")).head()[0]
+    parts = flights.train_test_split(spark, tiny)
+    assert parts.where("part = 'train'").count() < most
+    assert flights.delay_tree(spark, tiny).count() == parts.where("part = 'test'").count()
+
+
 def test_delay_tree_beats_minority_share(spark):
     import os
     scored = flights.delay_tree(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
