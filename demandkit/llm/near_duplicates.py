@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from demandkit.llm import words
 from demandkit.llm.components import connected_components
+from demandkit.llm.sorted_arrays import pack, unpack
 from demandkit.llm.workers import map_arrow
 from demandkit.session import bounded_broadcast, materialize
 
@@ -74,10 +75,10 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
         x, y = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64)
         x[rows] = _per_text(np.add, words.mix(found), first, rows)
         y[rows] = _per_text(np.add, words.mix(found ^ _SHIFTS[0]), first, rows)
-        marks = np.zeros((len(rows), TREES * DEPTH), ">u4")
+        marks = np.zeros((len(rows), TREES * DEPTH), ">u2")
         for k in range(TREES * DEPTH):
             spread = (found ^ _SHIFTS[k]) * _FACTORS[k]
-            marks[:, k] = _per_text(np.minimum, spread, first, rows) >> np.uint64(32)
+            marks[:, k] = _per_text(np.minimum, spread, first, rows) & np.uint64(0xFFFF)  # a minimum's high bits are mostly 0
         signature = np.full(len(size), None, object)
         signature[rows] = [m.tobytes() for m in marks]
         return pa.record_batch([part.column("doc_id"), pa.array(size), pa.array(x.view(np.int64)), pa.array(y.view(np.int64)),
@@ -91,8 +92,8 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document and tree, with the tree's part of the signature."""
     for batch in batches:
-        marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), f"S{4 * DEPTH}")
-        raw = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * DEPTH), len(marks), [None, pa.py_buffer(marks.tobytes())])
+        marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), f"S{2 * DEPTH}")
+        raw = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * DEPTH), len(marks), [None, pa.py_buffer(marks.tobytes())])
         yield pa.record_batch([pa.array(np.tile(np.arange(TREES, dtype=np.int32), batch.num_rows)), raw.cast(pa.binary()),
                                *(pa.array(np.repeat(batch.column(c).to_numpy(), TREES)) for c in ("doc", "size"))],
                               names=["tree", "key", "doc", "size"])
@@ -135,7 +136,7 @@ def _candidates(percent: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches), names)
         tree, doc, size = (rows.column(c).to_numpy() for c in ("tree", "doc", "size"))
-        keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u4").reshape(-1, DEPTH)
+        keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u2").reshape(-1, DEPTH)
         a, b, crowded = neighbours(tree, keys, np.arange(len(doc)))
         fit = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
         a, b, crowded = doc[a[fit]], doc[b[fit]], crowded[fit]
@@ -156,7 +157,7 @@ def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            short = [x[3::4] for x in batch.column("signature").to_pylist()]
+            short = [x[1::2] for x in batch.column("signature").to_pylist()]
             yield pa.record_batch([batch.column("doc"), pa.array(short, pa.binary())], names=["doc", "short"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +177,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = unpack(x.as_buffer()), unpack(y.as_buffer())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -232,10 +233,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
 
 def _sets(docs: DataFrame, asked: DataFrame, width: int) -> DataFrame:
-    """Full shingle sets of the documents in ``asked``."""
+    """Full shingle sets of the documents in ``asked``: 40 bits of each hash, in steps that compress to half their size."""
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         found, first = shingles(part.column("text"), width)
-        sets = [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+        found >>= np.uint64(24)
+        sets = [pack(found[a:b]) for a, b in zip(first[:-1], first[1:])]
         return pa.record_batch([part.column("doc"), pa.array(sets, pa.binary())], names=["doc", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(asked, "doc", "left_semi")
