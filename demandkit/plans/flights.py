@@ -284,8 +284,8 @@ def linear_regression(spark: SparkSession, folder: str, reg_param: float = 0.0,
 def tune_holdout(spark: SparkSession, folder: str, out_path: str | None = None, seed: int = SEED) -> DataFrame:
     """Choose regularisation, intercept and elastic-net mixing on an 80/20 holdout by lowest RMSE.
 
-    The twelve settings are fit on the seeded 80% and scored on the rest in
-    parallel; the best setting (first listed on ties) is refit on all rows
+    The twelve settings are fit on the seeded 80% and scored on the rest, one after
+    another; the best setting (first listed on ties) is refit on all rows
     and saved under ``out_path``.
     """
     out_path = out_path or work_path(spark, "tuned_regression")
