@@ -31,6 +31,7 @@ REGION = 8
 REACH = 4
 LEAST_TREES = 2
 ROWS_PER_RANGE = 50_000
+MAP_BITS = 1 << 26  # 8 MB on every executor, whatever the number of documents
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**64, TREES * DEPTH, np.uint64) | np.uint64(1)
@@ -213,8 +214,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
                         .groupBy("a", "b").agg(F.count("*").alias("trees"), F.max("crowded").alias("crowded"))
                         .where((F.col("trees") >= LEAST_TREES) | F.col("crowded")).drop("crowded"), classes, percent), "candidates")
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = materialize(_sets(docs, asked, width), "shingles")
+    sets = materialize(_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), width), "shingles")
     # Each document is first compared with its likeliest partner; after that,
     # only candidates in different components still matter.
     likeliest = materialize(pairs.select(F.explode(F.array(F.struct(F.col("a").alias("of"), "trees", F.col("a"), F.col("b")),
@@ -232,16 +232,31 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _likely_among(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` is in ``asked`` and a few others, found without moving any row.
+
+    Each asked id sets a bit of a map of fixed size that every executor receives.
+    The more ids it holds, the more other rows pass; none that is asked for is lost.
+    """
+    spot = F.pmod(F.xxhash64("doc"), F.lit(MAP_BITS)) + 1
+    bits = (asked.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")))
+    at = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bits), F.bitmap_bucket_number(spot) == F.col("part"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def _sets(docs: DataFrame, asked: DataFrame, width: int) -> DataFrame:
-    """Full shingle sets of the documents in ``asked``: 40 bits of each hash, in steps that compress to half their size."""
+    """Full shingle sets of the documents in ``asked`` and a few others: 40 bits of each hash, in steps that compress to half their size."""
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         found, first = shingles(part.column("text"), width)
         found >>= np.uint64(24)
         sets = [pack(found[a:b]) for a, b in zip(first[:-1], first[1:])]
         return pa.record_batch([part.column("doc"), pa.array(sets, pa.binary())], names=["doc", "hashes"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(asked, "doc", "left_semi")
-    return map_arrow(texts, words.map_text(work), "doc long, hashes binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    return map_arrow(_likely_among(texts, asked), words.map_text(work), "doc long, hashes binary")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
