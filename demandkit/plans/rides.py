@@ -15,7 +15,7 @@ from demandkit.operators import relational
 from demandkit.operators import rides as ops
 from demandkit.session import read_table, work_path
 from demandkit.sources import rides as src
-from demandkit.sources.current_table import merge_into_current, versions
+from demandkit.sources.current_table import merge_into_current, read_current, versions
 
 # ---------------------------------------------------------------------------
 # Shared SQL fragments (DuckDB) for valid orders.
@@ -126,10 +126,10 @@ WHERE (NOT coalesce(regexp_full_match(order_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}
 
 
 def upsert_current_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every order delivery into a fresh current-state table; return that table."""
+    """Merge every order delivery into a fresh current-state table; return the latest version of each order."""
     table = work_path(spark, "current_orders")
-    merge_into_current(spark, versions(read_table(spark, folder, "ride_requests")), table)
-    return src.read_clean_orders(spark, table)
+    merge_into_current(versions(read_table(spark, folder, "ride_requests")), table, batch=0)
+    return read_current(spark, table)
 
 
 CURRENT_ORDERS_SQL = r"""

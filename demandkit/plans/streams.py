@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.session import read_table, work_path
-from demandkit.sources.rides import read_clean_orders
+from demandkit.sources.current_table import read_current
 from demandkit.streaming import orders as stream
 
 
@@ -15,7 +15,7 @@ def ingest_orders_stream(spark: SparkSession, folder: str, out_dir: str | None =
     table = f"{out_dir}/current_orders"
     stream.run_ingest(spark, folder, table, f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
                       file_glob="ride_requests.parquet")
-    return read_clean_orders(spark, table)
+    return read_current(spark, table)
 
 
 def stream_district_gap(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -24,4 +24,4 @@ def stream_district_gap(spark: SparkSession, folder: str, out_dir: str | None =
     gaps = f"{out_dir}/gaps"
     stream.run_gaps(spark, folder, read_table(spark, folder, "district_map"), f"{out_dir}/facts", gaps,
                     f"{out_dir}/checkpoint", file_glob="ride_requests.parquet")
-    return spark.read.parquet(gaps).select("district_hash", "district_id", "day", "slot", "demand", "supply", "gap")
+    return stream.read_gaps(spark, gaps)

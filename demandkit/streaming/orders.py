@@ -1,18 +1,18 @@
 """Streaming ingestion of order deliveries and streaming demand/supply/gap counts.
 
 Both jobs read new order files with Structured Streaming and process each
-micro-batch with ``foreachBatch``.  Progress lives in the stream checkpoint;
-the results live in day-partitioned tables that each batch merges into.  The
-merges are idempotent and order-independent, so a batch replayed after a
-crash or restart changes nothing, and batch boundaries never change the
-final tables.  No lateness limit applies: a late row updates its own day.
+micro-batch with ``foreachBatch``.  Progress lives in the stream checkpoint.
+What a batch brings is written to a folder of its own, which a replay replaces;
+the results are reduced from all batches.  A stop at any point therefore loses
+nothing, and batch boundaries never change the results.  No lateness limit
+applies: a late row updates its own day.
 
 Why tables rather than the streaming state store: the counts must accept
 rows arriving days late, so no watermark may expire state, and distinct
 counting needs two chained aggregations (per order, then per slot), which
 Structured Streaming only allows in append mode behind a watermark.  Keeping
 per-order facts in a partitioned table gives unbounded lateness with state
-that lives on shared storage and is rewritten one touched hour at a time.
+that lives on shared storage; only the counts of touched hours are rewritten.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 
 from demandkit.session import bounded_broadcast
 from demandkit.sources import rides as src
-from demandkit.sources.current_table import (merge_into_current, merge_partitions, touched_partitions_filter,
-                                             versions)
+from demandkit.sources.current_table import merge_into_current, versions, write_batch
 
 RAW_ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -38,9 +37,10 @@ RAW_ORDER_SCHEMA = T.StructType([
 ])
 
 # Per-order facts and slot counts are stored by day and hour, so a batch
-# rewrites only the hours it touches (the current hour plus late arrivals).
-FACT_COLUMNS = ["start_district", "slot", "order_id", "answered", "day", "hour"]
+# recounts only the hours it touches (the current hour plus late arrivals).
 PARTITIONS = ["day", "hour"]
+FACT_TYPES = "start_district string, slot int, order_id string, answered int, day date, hour int"
+GAP_TYPES = "district_hash string, district_id string, slot int, demand long, supply long, gap long, day date, hour int"
 
 
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -61,7 +61,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pat
     """Quarantine failing rows (one folder per batch, overwritten on replay) and merge the rest."""
     batch = batch.persist()
     src.quarantine_orders(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-    merge_into_current(spark, versions(batch), table_path)
+    merge_into_current(versions(batch), table_path, batch_id)
     batch.unpersist()
 
 
@@ -90,17 +90,21 @@ def order_facts(batch: DataFrame) -> DataFrame:
     ).withColumn("hour", ((F.col("slot") - 1) / 6).cast("int"))
 
 
-def _reduce_facts(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("start_district", "day", "hour", "slot", "order_id").agg(
-        F.max("answered").alias("answered"))
+def gap_batch(spark: SparkSession, batch: DataFrame, batch_id: int, facts_path: str, gaps_path: str,
+              districts: DataFrame) -> None:
+    """Store a batch's order facts, then recount demand, supply and gap for the hours it touched.
 
-
-def gap_batch(spark: SparkSession, batch: DataFrame, facts_path: str, gaps_path: str, districts: DataFrame) -> None:
-    """Merge a batch's order facts, then recount demand, supply and gap for the hours it touched."""
-    facts = order_facts(batch).persist()
-    merge_partitions(spark, facts, facts_path, _reduce_facts, FACT_COLUMNS, PARTITIONS)
-    touched = spark.read.parquet(facts_path).where(touched_partitions_filter(facts, PARTITIONS))
-    counts = touched.groupBy("start_district", "day", "hour", "slot").agg(
+    The counts are made from the facts of all batches, so replaying a batch
+    also restores hours that a stop while writing them left incomplete.
+    """
+    write_batch(order_facts(batch).hint("rebalance", *PARTITIONS), facts_path, batch_id, PARTITIONS)
+    facts = spark.read.schema(FACT_TYPES).parquet(facts_path)
+    # A batch touches few hours; as literals they limit the scan to their folders.
+    hours = facts.where(F.col("batch") == batch_id).select(*PARTITIONS).distinct().collect()
+    key = F.concat_ws("|", *(F.col(c).cast("string") for c in PARTITIONS))
+    touched = facts.where(key.isin([f"{h['day']}|{h['hour']}" for h in hours]))
+    orders = touched.groupBy("start_district", "day", "hour", "slot", "order_id").agg(F.max("answered").alias("answered"))
+    counts = orders.groupBy("start_district", "day", "hour", "slot").agg(
         F.count(F.lit(1)).alias("demand"), F.sum("answered").cast("long").alias("supply"))
     gaps = (counts.withColumnRenamed("start_district", "district_hash")
             .join(districts, "district_hash", "left")
@@ -108,7 +112,12 @@ def gap_batch(spark: SparkSession, batch: DataFrame, facts_path: str, gaps_path:
                     (F.col("demand") - F.col("supply")).alias("gap"), "day", "hour"))
     (gaps.hint("rebalance", *PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(gaps_path))
-    facts.unpersist()
+
+
+def read_gaps(spark: SparkSession, gaps_path: str) -> DataFrame:
+    """The slot counts written so far."""
+    return spark.read.schema(GAP_TYPES).parquet(gaps_path).select(
+        "district_hash", "district_id", "day", "slot", "demand", "supply", "gap")
 
 
 def run_gaps(spark: SparkSession, source: str, districts: DataFrame, facts_path: str, gaps_path: str,
@@ -117,7 +126,7 @@ def run_gaps(spark: SparkSession, source: str, districts: DataFrame, facts_path:
     lookup = bounded_broadcast(src.district_lookup(districts).cache())
     query = (
         order_stream(spark, source, max_files_per_trigger, file_glob).writeStream
-        .foreachBatch(lambda df, bid: gap_batch(spark, df, facts_path, gaps_path, lookup))
+        .foreachBatch(lambda df, bid: gap_batch(spark, df, bid, facts_path, gaps_path, lookup))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from demandkit.plans import rides, streams
+from demandkit.sources.current_table import read_current
 from demandkit.streaming import orders as stream
 from tests.oracle import assert_same
 
@@ -26,7 +29,9 @@ def _split_files(src: str, parts: int) -> str:
     table = pq.read_table(src).sort_by("ingested_at")
     step = (table.num_rows + parts - 1) // parts
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(out, f"part-{i:03d}.parquet"))
+        path = os.path.join(out, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # a stream takes the oldest file first
     return out
 
 
@@ -45,8 +50,7 @@ def test_small_batches_and_restart(spark, odd):
     batch = spark.read.parquet(os.path.join(source, "part-000.parquet"))
     stream.ingest_batch(spark, batch, 0, table, quarantine)
     stream.run_ingest(spark, source, table, quarantine, ckpt, 1)
-    got = spark.read.parquet(table).select(*rides.src.CLEAN_ORDER_COLUMNS)
-    assert_same(got, rides.UPSERT_CURRENT_ORDERS_SQL, odd)
+    assert_same(read_current(spark, table), rides.UPSERT_CURRENT_ORDERS_SQL, odd)
     assert spark.read.parquet(quarantine).count() == rides.quarantine_bad_orders(spark, odd).count()
 
 
@@ -57,13 +61,41 @@ def test_gap_stream_small_batches_and_restart(spark, odd):
     districts = spark.read.parquet(os.path.join(odd, "district_map.parquet"))
     lookup = rides.src.district_lookup(districts)
     first = (stream.order_stream(spark, source, 1).writeStream
-             .foreachBatch(lambda df, bid: stream.gap_batch(spark, df, facts, gaps, lookup))
+             .foreachBatch(lambda df, bid: stream.gap_batch(spark, df, bid, facts, gaps, lookup))
              .option("checkpointLocation", ckpt).trigger(processingTime="0 seconds").start())
     while first.lastProgress is None or first.lastProgress.get("batchId", -1) < 1:
         first.awaitTermination(0.5)
     first.stop()
     # Replaying the first file changes nothing.
-    stream.gap_batch(spark, spark.read.parquet(os.path.join(source, "part-000.parquet")), facts, gaps, lookup)
+    stream.gap_batch(spark, spark.read.parquet(os.path.join(source, "part-000.parquet")), 0, facts, gaps, lookup)
     stream.run_gaps(spark, source, districts, facts, gaps, ckpt, 1)
-    got = spark.read.parquet(gaps).select("district_hash", "district_id", "day", "slot", "demand", "supply", "gap")
-    assert_same(got, rides.DISTRICT_SLOT_GAP_SQL, odd)
+    assert_same(stream.read_gaps(spark, gaps), rides.DISTRICT_SLOT_GAP_SQL, odd)
+
+
+def test_an_order_sent_again_with_another_time_stays_one_row(spark, tiny, tmp_path):
+    # One order of the table, sent again in a later batch with a made-up order time.
+    first = spark.read.parquet(os.path.join(tiny, "ride_requests.parquet")).where("order_time like '____-__-__ 0%'").limit(1)
+    order = first.head().asDict()
+    again = order | {"order_time": order["order_time"][:11] + "23:59:00", "ingested_at": order["ingested_at"].replace(year=2030)}
+    for batch_id, row in enumerate([order, again]):
+        stream.ingest_batch(spark, spark.createDataFrame([row], first.schema), batch_id, str(tmp_path / "t"), str(tmp_path / "q"))
+    assert [r.slot for r in read_current(spark, str(tmp_path / "t")).collect()] == [144]
+
+
+def test_a_replay_restores_what_a_stop_while_writing_left_out(spark, odd, tmp_path):
+    source = _split_files(os.path.join(odd, "ride_requests.parquet"), 2)
+    table, quarantine, facts, gaps = (str(tmp_path / x) for x in ("table", "quarantine", "facts", "gaps"))
+    lookup = rides.src.district_lookup(spark.read.parquet(os.path.join(odd, "district_map.parquet")))
+    batches = [spark.read.parquet(os.path.join(source, f"part-00{i}.parquet")) for i in range(2)]
+
+    def run(batch_id):
+        stream.ingest_batch(spark, batches[batch_id], batch_id, table, quarantine)
+        stream.gap_batch(spark, batches[batch_id], batch_id, facts, gaps, lookup)
+
+    run(0)
+    run(1)
+    for part in (Path(table) / "batch=1", *Path(facts).glob("batch=1/day=*"), sorted(Path(gaps).glob("day=*/hour=*"))[-1]):
+        shutil.rmtree(part)
+    run(1)
+    assert_same(read_current(spark, table), rides.UPSERT_CURRENT_ORDERS_SQL, odd)
+    assert_same(stream.read_gaps(spark, gaps), rides.DISTRICT_SLOT_GAP_SQL, odd)
