@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.plans import buyers, flights, forecast, messages, rides, scans, streams
+from demandkit.session import work_path
+from demandkit.sources.ride_text import import_tables
 
 _MODULES = (rides, forecast, streams, flights, scans, buyers, messages)
 
@@ -39,6 +41,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser = argparse.ArgumentParser(prog="demandkit", description="Run one demandkit job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--tables", help="folder holding one Parquet file per input table")
+    parser.add_argument("--text", help="instead of --tables: folder of tab-separated ride tables, one folder each")
     parser.add_argument("--out", help="where to write the result (replaced if present)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
@@ -50,10 +53,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             doc = (registry[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in registry or not args.tables:
-        parser.error("give a job name from --list and --tables")
+    if args.job not in registry or not (args.tables or args.text):
+        parser.error("give a job name from --list and --tables or --text")
     spark = spark or SparkSession.builder.appName(f"demandkit-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables)
+    tables = args.tables or import_tables(spark, args.text, work_path(spark, "text_tables"))
+    result = registry[args.job](spark, tables)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
