@@ -7,6 +7,11 @@ candidates.  How long a prefix they must share depends on the region: few
 documents with the same short prefix are all compared, crowded ones only with
 those that share a longer one.  Candidates are confirmed on their full sets of
 shingles, and linked documents form components.
+
+Neighbours alone don't join a crowd, such as thousands of edited copies that are
+only like their original.  So each crowd elects a centre, which is compared with
+every member; then all members with the same whole key that are still in
+different components are compared, block by block.
 """
 
 from __future__ import annotations
@@ -15,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm import words
@@ -31,6 +37,7 @@ REGION = 8
 REACH = 4
 LEAST_TREES = 2
 ROWS_PER_RANGE = 50_000
+BLOCK = 100_000  # shingles on each side of a comparison of many documents with many
 MAP_BITS = 1 << 26  # 8 MB on every executor, whatever the number of documents
 
 _random = np.random.default_rng(20)
@@ -132,8 +139,28 @@ def neighbours(tree: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np
     return np.minimum(a, b), np.maximum(a, b), (np.bincount(crowd)[crowd] > REGION)[left]
 
 
+def crowds(tree: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows in crowded regions, and for each a number of its least prefix and one of its whole key.
+
+    The first and last region count as crowded, as they may go on beyond these rows.
+    """
+    marks = keys.astype(np.uint64)
+    near, rest = tree.astype(np.uint64), np.zeros(len(tree), np.uint64)
+    for k in range(DEPTH):
+        if k < LEAST_DEPTH:
+            near = near << np.uint64(16) | marks[:, k]
+        else:
+            rest = rest << np.uint64(16) | marks[:, k]
+    region = np.cumsum(near != np.roll(near, 1))
+    rows = np.flatnonzero((np.bincount(region)[region] > REGION) | (region == region[:1]) | (region == region[-1:]))
+    return rows, near[rows].view(np.int64), words.mix(words.mix(near[rows]) ^ rest[rows]).view(np.int64)
+
+
 def _candidates(percent: int):
-    """Candidates among sorted rows, without those whose sets differ too much in size to be alike enough."""
+    """Candidates among sorted rows, without those whose sets differ too much in size to be alike enough.
+
+    Members of crowds follow as rows without ``b``.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches), names)
         tree, doc, size = (rows.column(c).to_numpy() for c in ("tree", "doc", "size"))
@@ -141,8 +168,10 @@ def _candidates(percent: int):
         a, b, crowded = neighbours(tree, keys, np.arange(len(doc)))
         fit = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
         a, b, crowded = doc[a[fit]], doc[b[fit]], crowded[fit]
-        yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(crowded)],
-                              names=["a", "b", "crowded"])
+        pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "crowded": crowded})
+        at, near, same = crowds(tree, keys)
+        members = pa.table({"a": doc[at], "size": size[at], "near": near, "same": same})
+        yield from pa.concat_tables([pairs, members], promote_options="default").to_batches()
 
     names = pa.schema([("tree", pa.int32()), ("key", pa.binary()), ("doc", pa.int64()), ("size", pa.int64())])
     return work
@@ -190,6 +219,92 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_arrow(first.join(second, "b").select("a", "b", "set_a", "set_b"), work, "a long, b long")
 
 
+def link_parts(table: pa.Table, percent: int) -> pa.Table:
+    """Links that join the parts of a block of documents wherever two of different parts are alike enough.
+
+    Documents of ``side`` 0 are compared with those of side 1, or with each other if there are no others.
+    """
+    table = table.filter(pc.greater(pc.binary_length(table.column("hashes")), 0))
+    side, doc, part = (table.column(c).to_numpy().copy() for c in ("side", "doc", "part"))
+    sets = [unpack(x.as_buffer()) for x in table.column("hashes")]
+    size = np.array([len(x) for x in sets], np.int64)
+    first = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    codes = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)[1]
+    here = np.zeros(len(codes), np.int32)
+    two = side.any()
+    links = []
+    for i in np.flatnonzero(side == (side.mean() < 0.5)) if two else range(len(doc)):
+        other = part != part[i]
+        if two:
+            other &= side != side[i]
+        if not other.any():
+            continue
+        own = codes[first[i]:first[i + 1]]
+        here[own] = 1
+        both = np.add.reduceat(here[codes], first[:-1])
+        here[own] = 0
+        alike = np.flatnonzero(other & (100 * both >= percent * (size + size[i] - both)))
+        parts, at = np.unique(part[alike], return_index=True)
+        links += [(doc[i], b) for b in doc[alike[at]]]
+        part[np.isin(part, parts)] = part[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _link_blocks(blocks: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the documents of each block (``block``, ``side``, ``doc``) that are in different components."""
+    placed = (blocks.join(parts, F.col("doc") == F.col("node"), "left")
+              .select("block", "side", "doc", F.coalesce("component", "doc").alias("part")))
+    placed = bounded_broadcast(materialize(placed, "blocks"))
+    return (sets.join(placed, "doc").select("block", "side", "doc", "part", "hashes")
+            .groupBy("block").applyInArrow(lambda table: link_parts(table, percent), "a long, b long"))
+
+
+def _salt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc"), F.col(parts))
+
+
+def _around_centres(members: DataFrame) -> DataFrame:
+    """Blocks that compare every member of a crowd with its centre.
+
+    The centre is the member whose own crowds are the largest in sum: the
+    original of edited copies follows the common signature in every tree.
+    """
+    fame = members.groupBy("doc").agg(F.sum("count").alias("fame"))
+    centres = materialize(members.select("near", "doc").join(fame, "doc").groupBy("near")
+                          .agg(F.max(F.struct("fame", "doc")).alias("most")).select("near", F.col("most.doc").alias("centre")), "centres")
+    around = materialize(members.join(bounded_broadcast(centres), "near").where("doc <> centre")
+                         .select("centre", "doc", "size").distinct(), "around")
+    cuts = around.groupBy("centre").agg((F.floor(F.sum("size") / BLOCK) + 1).alias("parts"))
+    return (around.join(bounded_broadcast(cuts), "centre")
+            .select(F.xxhash64("centre", _salt("parts")).alias("block"), F.lit(1).alias("side"), "doc")
+            .unionByName(cuts.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("salt"))
+                         .select(F.xxhash64("centre", "salt").alias("block"), F.lit(0).alias("side"), F.col("centre").alias("doc"))))
+
+
+def _across_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Blocks that compare all members with the same whole key that are in different components.
+
+    Large components have blocks of their own, which never meet each other; small ones share blocks.
+    """
+    placed = materialize(members.join(parts, F.col("doc") == F.col("node"), "left")
+                         .select("same", "doc", "size", F.coalesce("component", "doc").alias("part")), "placed")
+    shares = placed.groupBy("same", "part").agg(F.sum("size").alias("share"))
+    mixed = shares.groupBy("same").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("same")
+    shares = materialize(shares.join(mixed, "same").withColumn("pool", F.when(F.col("share") > BLOCK, F.xxhash64("part")).otherwise(0)),
+                         "shares")
+    pools = shares.groupBy("same", "pool").agg((F.floor(F.sum("share") / BLOCK) + 1).alias("parts"))
+    cuts = pools.select("same", "pool", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("salt"))
+    left, right = (cuts.select("same", F.struct("pool", "salt").alias(side)) for side in ("x", "y"))
+    meet = (left.join(right, "same").where("x <= y and (x.pool <> y.pool or x.pool = 0)")
+            .withColumn("block", F.xxhash64("same", "x", "y")))
+    sides = (meet.select("same", "block", F.lit(0).alias("side"), "x.pool", "x.salt")
+             .unionByName(meet.where("x <> y").select("same", "block", F.lit(1).alias("side"), "y.pool", "y.salt")))
+    return (placed.join(bounded_broadcast(shares.select("same", "part", "pool")), ["same", "part"])
+            .join(bounded_broadcast(pools), ["same", "pool"]).withColumn("salt", _salt("parts"))
+            .join(bounded_broadcast(sides), ["same", "pool", "salt"]).select("block", "side", "doc"))
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -210,11 +325,17 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     ordered = trees.repartitionByRange(ranges, "tree", "key", "doc").sortWithinPartitions("tree", "key", "doc")
     # Where a region is compared in full, alike documents meet in about half of the
     # trees; a pair that meets in one alone is a chance hit. Crowded regions keep all.
-    pairs = materialize(_promising(map_arrow(ordered, _candidates(percent), "a long, b long, crowded boolean").where("a <> b")
+    found = materialize(map_arrow(ordered, _candidates(percent), "a long, b long, crowded boolean, size long, near long, same long"),
+                        "neighbours")
+    pairs = materialize(_promising(found.where("a <> b")
                         .groupBy("a", "b").agg(F.count("*").alias("trees"), F.max("crowded").alias("crowded"))
                         .where((F.col("trees") >= LEAST_TREES) | F.col("crowded")).drop("crowded"), classes, percent), "candidates")
+    members = found.where("b is null").select(F.col("a").alias("doc"), "size", "near", "same")
+    counts = materialize(members.groupBy("near").count().where("count > 1"), "crowds")
+    members = materialize(members.join(bounded_broadcast(counts), "near"), "members")
 
-    sets = materialize(_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), width), "shingles")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).unionByName(members.select("doc"))
+    sets = materialize(_sets(docs, asked, width), "shingles")
     # Each document is first compared with its likeliest partner; after that,
     # only candidates in different components still matter.
     likeliest = materialize(pairs.select(F.explode(F.array(F.struct(F.col("a").alias("of"), "trees", F.col("a"), F.col("b")),
@@ -227,7 +348,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
                        .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"), "rest")
     repeated = (signed.where("n_shingles > 0").join(classes.select("x", "y", "doc"), ["x", "y"])
                 .where("doc_id <> doc").select(F.col("doc_id").cast("long").alias("a"), F.col("doc").alias("b")))
-    parts = connected_components(links.unionByName(_confirm(rest, sets, percent)).unionByName(repeated))
+    links = links.unionByName(_confirm(rest, sets, percent))
+    if not members.isEmpty():
+        links = materialize(links.unionByName(_link_blocks(_around_centres(members), parts, sets, percent)), "linked")
+        parts = connected_components(links)
+        links = links.unionByName(_link_blocks(_across_parts(members, parts), parts, sets, percent))
+    parts = connected_components(links.unionByName(repeated))
     return (signed.select("doc_id", "n_shingles").join(parts, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 

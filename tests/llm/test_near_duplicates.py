@@ -90,3 +90,23 @@ def test_every_member_of_a_small_region_is_compared():
     a, b, crowded = near_duplicates.neighbours(np.zeros(5, np.int32), keys, np.arange(5))
     assert set(zip(a.tolist(), b.tolist())) == {(i, j) for j in range(5) for i in range(j)}
     assert not crowded.any()
+
+
+def test_copies_linked_only_through_their_original(spark):
+    original = prose(77, 200).split()
+    texts = [" ".join(original)]
+    for i in range(2000):  # made-up copies: one edit in each fifth of the text, so that no two copies are alike enough
+        rng, copy = random.Random(i), list(original)
+        for part in range(5):
+            copy[40 * part + rng.randrange(4, 36)] = f"edit{i}x{part}"
+        texts.append(" ".join(copy))
+    order = random.Random(1).sample(range(len(texts)), len(texts))
+    rows = spark.createDataFrame([(i, texts[at]) for i, at in enumerate(order)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.group_near_duplicates(rows, width=4).collect()} == {0}
+
+
+def test_a_crowd_without_a_common_centre_is_compared_in_full():
+    sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 10, 20, 500, 505, 900)]
+    table = near_duplicates.pa.table({"side": [0] * 6, "doc": [*range(6)], "part": [*range(6)], "hashes": [near_duplicates.pack(s) for s in sets]})
+    links = near_duplicates.link_parts(table, 80).to_pydict()
+    assert components(range(6), [*zip(links["a"], links["b"])]) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5}
