@@ -7,7 +7,9 @@ every suffix of the corpus in one place:
 1. The smallest hash of the short substrings of a string is its anchor, so equal
    strings have equal anchors.  Only anchors seen in two documents matter.
 2. Stretches of text whose strings share such an anchor meet in one group, each
-   different stretch once, however many documents have it.
+   different stretch once, however many documents have it.  Where an anchor stands
+   in very many documents, each of its strings is a stretch with an anchor of its
+   own, so that no group holds all the different texts around a common passage.
 3. Within a group, backward extension over the Burrows-Wheeler transform finds
    the borders between different prefixes by increasing length.  It stops at
    ``length``: suffixes without a border between them start with the same string.
@@ -32,6 +34,7 @@ GRAM = 32
 MOST_STARTS = 60  # of one stretch: their marks fit in one 64-bit number
 RANGE_BYTES = 32_000_000  # of text behind each range of anchors
 BLOCK_BYTES = 100_000  # of stretches in one transform
+CROWD = 10_000  # documents with one anchor, from which on its strings go separate ways
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,6 +78,17 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return np.repeat(anchor, parts), np.repeat(doc, parts), np.repeat(run, parts) + step * MOST_STARTS, starts
 
 
+def single_strings(data: np.ndarray, start: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of some stretches: a hash of its bytes, the number of its stretch and its first byte."""
+    of = np.repeat(np.arange(len(start)), starts)
+    at = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(starts) - starts, starts)
+    eight = np.ndarray((max(len(data) - 7, 0),), "<u8", data.tobytes(), strides=(1,))
+    hashes = np.zeros(len(at), np.uint64)
+    for k in [*range(0, length - 8, 8), length - 8]:
+        hashes = words.mix(hashes * _ODD + eight[at + k])
+    return hashes, of, at
+
+
 def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``text`` in the order of their suffixes, and where a different prefix of ``length`` bytes begins.
 
@@ -153,8 +167,9 @@ def _shared_anchors(texts: DataFrame, length: int, ranges: int, folder: str) ->
     def gather(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         keys, counts = received(table)
-        keys = keys[counts > 1]
+        keys, counts = keys[counts > 1], counts[counts > 1]
         save(folder, f"anchors-{part}", keys)
+        save(folder, f"crowded-{part}", counts > CROWD)
         return pa.table({"part": [part], "least": [str(int(part * width))], "size": [len(keys)]})
 
     sent = map_arrow(texts.select("text"), lambda batches: counted(batches, anchors, lambda keys: keys // width),
@@ -180,8 +195,16 @@ def find_repeats(docs: DataFrame, length: int = 50, ranges: int | None = None) -
         data, offsets = words.flat(part.column("text"))
         anchor, doc, start, starts = stretches(data, offsets, length)
         distinct, back = np.unique(anchor, return_inverse=True)
-        keep = shared.find(folder, distinct)[back] >= 0
-        anchor, doc, start, starts = anchor[keep], doc[keep], start[keep], starts[keep]
+        place = shared.find(folder, distinct)
+        crowded = np.zeros(len(distinct), bool)
+        crowded[place >= 0] = shared.take(folder, "crowded", place[place >= 0])
+        keep, split = (place >= 0)[back] & ~crowded[back], crowded[back]
+        if split.any():
+            hashes, of, at = single_strings(data, start[split], starts[split], length)
+            anchor, doc = np.concatenate([anchor[keep], hashes]), np.concatenate([doc[keep], doc[split][of]])
+            start, starts = np.concatenate([start[keep], at]), np.concatenate([starts[keep], np.ones(len(at), starts.dtype)])
+        else:
+            anchor, doc, start, starts = anchor[keep], doc[keep], start[keep], starts[keep]
         raw = data.tobytes()
         return pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(part.column("doc").to_numpy()[doc]),
                                 pa.array(start - offsets[doc]), pa.array(starts.astype(np.int32)),
