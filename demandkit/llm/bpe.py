@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from demandkit.llm import words
-from demandkit.llm.workers import map_arrow
+from demandkit.llm.workers import extended_schema, map_arrow, with_columns
 
 # Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,15 +82,9 @@ def decode_ids(ids: list[int], vocab: tiktoken.Encoding, leaf: int = LEAF_CHARS)
     return decode_ids(ids[:half], vocab, leaf) + decode_ids(ids[half:], vocab, leaf)
 
 
-def _with(part: pa.RecordBatch, more: dict[str, pa.Array]) -> pa.RecordBatch:
-    kept = [n for n in part.schema.names if n not in more]
-    return pa.record_batch([*(part.column(n) for n in kept), *more.values()], names=[*kept, *more])
-
-
-def _schema(df: DataFrame, more: str) -> str:
-    names = {x.split()[0] for x in more.split(", ")}
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in names]
-    return ", ".join([*kept, more])
+def _packed(ids: list[list[int]]) -> dict[str, pa.Array]:
+    return {"n_tokens": pa.array([len(x) for x in ids], pa.int64()),
+            "ids": pa.array([np.array(x, "<u4").tobytes() for x in ids], pa.binary())}
 
 
 def encode(docs: DataFrame, ranks: str) -> DataFrame:
@@ -102,10 +96,25 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         vocab = vocabulary(ranks)
         ids = [encode_text(text or "", vocab) for text in part.column("text").to_pylist()]
-        return _with(part, {"n_tokens": pa.array([len(x) for x in ids], pa.int64()),
-                            "ids": pa.array([np.array(x, "<u4").tobytes() for x in ids], pa.binary())})
+        return with_columns(part, _packed(ids))
+
+    return map_arrow(docs, words.map_text(work), extended_schema(docs, "n_tokens long, ids binary"))
+
+
+def encode_checked(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with token ids in place of ``text``, and ``exact``: whether they decode to its bytes.
+
+    Each text is encoded and decoded by the same worker, so a task holds the
+    vocabulary once.  A null text has no tokens, which are exact.
+    """
+    def work(part: pa.RecordBatch) -> pa.RecordBatch:
+        vocab = vocabulary(ranks)
+        texts = [text or "" for text in part.column("text").to_pylist()]
+        ids = [encode_text(text, vocab) for text in texts]
+        exact = [decode_ids(x, vocab) == text.encode() for x, text in zip(ids, texts)]
+        return with_columns(part.drop_columns("text"), _packed(ids) | {"exact": pa.array(exact)})
 
-    return map_arrow(docs, words.map_text(work), _schema(docs, "n_tokens long, ids binary"))
+    return map_arrow(docs, words.map_text(work), extended_schema(docs.drop("text"), "n_tokens long, ids binary, exact boolean"))
 
 
 def decode(tokens: DataFrame, ranks: str) -> DataFrame:
@@ -114,6 +123,6 @@ def decode(tokens: DataFrame, ranks: str) -> DataFrame:
         vocab = vocabulary(ranks)
         for part in batches:
             text = [decode_ids(np.frombuffer(x or b"", "<u4").tolist(), vocab) for x in part.column("ids").to_pylist()]
-            yield _with(part, {"decoded": pa.array(text, pa.binary())})
+            yield with_columns(part, {"decoded": pa.array(text, pa.binary())})
 
-    return map_arrow(tokens, work, _schema(tokens, "decoded binary"))
+    return map_arrow(tokens, work, extended_schema(tokens, "decoded binary"))

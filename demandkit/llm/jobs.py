@@ -6,13 +6,15 @@ production and returns a row per document.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import bpe, fingerprints, language_model, mixing, near_duplicates, neighbour_votes, quality_rules, repeated_lines, repeated_passages
-from demandkit.session import read_table
+from demandkit.llm import (bpe, fingerprints, language_model, license_scans, mixing, near_duplicates, neighbour_votes, quality_rules,
+                           repeated_lines, repeated_passages, token_alignment, vector_codes)
+from demandkit.session import bounded_broadcast, materialize, read_table
 
 
 def multilingual_ranks() -> str:
@@ -106,3 +108,38 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     tokens = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
     return bpe.decode(tokens, ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Common licence notices, labels of all licences found and how freely a text may be used, per document."""
+    common = F.filter("notices", lambda x: x["phrase"].isin(*license_scans.COMMON_NOTICES))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    at = F.transform("common", lambda x: x["word"])
+    return (license_scans.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+            .withColumn("common", common)
+            .select("doc_id", "n_words", F.size("common").cast("long").alias("n_base"),
+                    F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
+                    joined(F.transform("common", lambda x: x["label"])).alias("base_labels"),
+                    F.array_join("labels", ",").alias("labels"), "score"))
+
+
+def vector_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every usable vector, the error of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    coded = materialize(coded, "coded-vectors")
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for book in books.books for x in book.ravel()).encode()).hexdigest()
+    return (coded.join(bounded_broadcast(labels), F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the pairs of their tokens are in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align(read_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    n_groups = F.when(F.col("n_a") > 0, F.regexp_count("groups", F.lit(";")) + 1).otherwise(0)
+    aligned = materialize(aligned.select("doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), "links",
+                                         digest.alias("groups_sha256")), "token-links")
+    return token_alignment.rate_links(aligned, token_alignment.count_links(aligned, *files), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import demandkit
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,3 +36,15 @@ def map_arrow(df: DataFrame, work: Callable, schema: StructType | str) -> DataFr
     """``df.mapInArrow`` with this package at hand on every worker."""
     ship_package(df.sparkSession)
     return df.mapInArrow(work, schema)
+
+
+def with_columns(part: pa.RecordBatch, more: dict[str, pa.Array]) -> pa.RecordBatch:
+    """A batch with further columns at its end, which replace those of the same name."""
+    kept = [n for n in part.schema.names if n not in more]
+    return pa.record_batch([*(part.column(n) for n in kept), *more.values()], names=[*kept, *more])
+
+
+def extended_schema(df: DataFrame, more: str) -> StructType:
+    """The schema that ``with_columns`` leaves, for further columns given as ``name type, ...``."""
+    added = StructType.fromDDL(more)
+    return StructType([f for f in df.schema if f.name not in added.names] + added.fields)
