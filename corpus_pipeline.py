@@ -40,10 +40,7 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document; ``exact`` tells that they decode to its text."""
-    ranks = multilingual_ranks()
-    return (bpe.decode(bpe.encode(docs, ranks), ranks)
-            .withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
-            .drop("text", "decoded"))
+    return bpe.encode_checked(docs, multilingual_ranks())
 
 
 STAGES: list[tuple[str, Stage]] = [
