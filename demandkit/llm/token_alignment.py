@@ -23,7 +23,7 @@ from demandkit.llm import words
 from demandkit.llm.bpe import PATTERN
 from demandkit.llm.workers import extended_schema, map_arrow, with_columns
 
-REMEMBERED = 100_000  # windows that a worker keeps
+REMEMBERED = 200_000  # windows that a worker keeps for sure; it forgets those not met since as many others
 
 
 def _byte_letters() -> dict[str, int]:
@@ -53,48 +53,65 @@ class Tokenizers:
                         for i in range(self.b.get_piece_size())]
         self.a_size, self.b_size = (np.array([len(x) for x in t]) for t in (self.a_bytes, self.b_bytes))
         self.a_space, self.b_space = (np.array([x.startswith(b" ") for x in t]) for t in (self.a_bytes, self.b_bytes))
+        self.spelled = [f"{i}{mark}" for side in (self.a_bytes, self.b_bytes) for i in range(len(side)) for mark in (",", "|", ";", "\n")]
         self.pair_type = "<u4" if len(self.a_bytes) * len(self.b_bytes) <= 1 << 32 else "<u8"
-        self.windows: dict[tuple, tuple[str, bytes]] = {}
-
-    def align_window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, bytes]:
-        """Groups of tokens between the places where tokens of both end, as text, and the pairs that end there."""
-        text, pairs = [], []
-        i = j = a_from = b_from = a_end = b_end = 0
-        while i < len(a) or j < len(b):
-            if a_end <= b_end:
-                a_end, i = a_end + len(self.a_bytes[a[i]]), i + 1
-            else:
-                b_end, j = b_end + len(self.b_bytes[b[j]]), j + 1
-            if a_end == b_end:
-                text.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                pairs.append(a[i - 1] * len(self.b_bytes) + b[j - 1])
-                a_from, b_from = i, j
-        return ";".join(text), np.array(pairs, self.pair_type).tobytes()
+        self.latest: dict[bytes, tuple[str, bytes]] = {}
+        self.older: dict[bytes, tuple[str, bytes]] = {}
+
+    def align_windows(self, windows: list[bytes]) -> list[tuple[str, bytes]]:
+        """For each window, groups of tokens between the places where tokens of both end, as text, and the pairs that end there.
+
+        A window holds the ids of A, then the complements of those of B; both have the same bytes.
+        """
+        ids = np.frombuffer(b"".join(windows), np.int32)
+        of_b = ids < 0
+        a, b = ids[~of_b], ~ids[of_b]
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        shared = np.intersect1d(a_end, b_end, assume_unique=True)
+        a_last, b_last = np.searchsorted(a_end, shared), np.searchsorted(b_end, shared)
+        pairs = a[a_last].astype(np.int64) * len(self.b_size) + b[b_last]
+        # Each token's text ends with what follows it: a comma, the bar, the end of the group or of the window.
+        a_text, b_text = 4 * a, 4 * (b + len(self.a_size))
+        a_text[a_last] += 1
+        b_text[b_last] += 2
+        ends = np.cumsum(of_b)[np.cumsum([len(x) // 4 for x in windows]) - 1] - 1
+        b_text[ends] += 1
+        order = np.argsort(np.concatenate([2 * np.searchsorted(shared, a_end), 2 * np.searchsorted(shared, b_end) + 1]), kind="stable")
+        text = "".join(map(self.spelled.__getitem__, np.concatenate([a_text, b_text])[order].tolist())).split("\n")
+        stop = (np.searchsorted(b_last, ends, "right") * np.dtype(self.pair_type).itemsize).tolist()
+        packed = pairs.astype(self.pair_type).tobytes()
+        return [(groups, packed[i:j]) for groups, i, j in zip(text, [0, *stop], stop)]
+
+    def recall(self, windows: list[bytes]) -> list[tuple[str, bytes]]:
+        """The alignments of windows: from the latest or the older ones, or made anew."""
+        found = list(map(self.latest.get, windows))
+        if None not in found:
+            return found
+        new = {window: self.older.get(window) for window, known in zip(windows, found) if not known}
+        if unknown := [window for window, known in new.items() if not known]:
+            new.update(zip(unknown, self.align_windows(unknown)))
+        if len(self.latest) + len(new) > REMEMBERED:
+            self.latest, self.older = {}, self.latest
+        self.latest.update(new)
+        return [known or new[window] for known, window in zip(found, windows)]
 
     def align(self, text: str, b: list[int]) -> tuple[int, int, str, bytes]:
         """Token numbers, groups and pairs of one text; nothing if its tokens don't spell it with a space before it."""
         spelled = b" " + text.encode()
         a = self.a.encode_ordinary(" " + text) if text else []
-        if not text or b"".join(map(self.a_bytes.__getitem__, a)) != spelled or b"".join(map(self.b_bytes.__getitem__, b)) != spelled:
+        if not text or self.a.decode_bytes(a) != spelled or b"".join(map(self.b_bytes.__getitem__, b)) != spelled:
             return 0, 0, "", b""
-        begins, spaced = [], []
-        for ids, size, space in ((a, self.a_size, self.a_space), (b, self.b_size, self.b_space)):
-            ids = np.array(ids)
-            begins.append(np.concatenate([[0], np.cumsum(size[ids])]))
-            spaced.append(begins[-1][:-1][space[ids]])
-        anchors = np.concatenate([[0], np.intersect1d(*spaced, assume_unique=True), [len(spelled)]])
-        cut_a, cut_b = (np.searchsorted(begin, anchors).tolist() for begin in begins)
-        found = []
-        for a0, a1, b0, b1 in zip(cut_a, cut_a[1:], cut_b, cut_b[1:]):
-            if a0 == a1:  # the text's own start is an anchor too
-                continue
-            window = (tuple(a[a0:a1]), tuple(b[b0:b1]))
-            if (known := self.windows.get(window)) is None:
-                if len(self.windows) >= REMEMBERED:
-                    self.windows.clear()
-                known = self.windows[window] = self.align_window(*window)
-            found.append(known)
-        groups, pairs = zip(*found)
+        a_ids, b_ids = np.array(a, np.int32), np.array(b, np.int32)
+        a_begin, b_begin = (np.concatenate([[0], np.cumsum(size[ids])]) for size, ids in ((self.a_size, a_ids), (self.b_size, b_ids)))
+        anchors = np.intersect1d(a_begin[:-1][self.a_space[a_ids]], b_begin[:-1][self.b_space[b_ids]], assume_unique=True)
+        anchors = np.concatenate([anchors, [len(spelled)]])  # the first is the space before the text
+        a_cut, b_cut = np.searchsorted(a_begin, anchors), np.searchsorted(b_begin, anchors)
+        # The ids of both, window by window.
+        ids = np.empty(len(a) + len(b), np.int32)
+        ids[np.arange(len(a)) + np.repeat(b_cut[:-1], np.diff(a_cut))] = a_ids
+        ids[np.arange(len(b)) + np.repeat(a_cut[1:], np.diff(b_cut))] = ~b_ids
+        packed, cut = ids.tobytes(), (4 * (a_cut + b_cut)).tolist()
+        groups, pairs = zip(*self.recall([packed[begin:end] for begin, end in zip(cut, cut[1:])]))
         return len(a), len(b), ";".join(groups), b"".join(pairs)
 
 
