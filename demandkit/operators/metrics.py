@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.session import materialize
+from demandkit.operators.stats import running_total
 
 
 def error_rate(preds: DataFrame) -> DataFrame:
@@ -92,14 +92,7 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "score"
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("neg"),
     )
-    # Written once: both branches below must see the same range borders, which are drawn from a sample.
-    ranked = materialize(per_score.repartitionByRange("s").withColumn("pid", F.spark_partition_id()), "ranked-scores")
-    totals = ranked.groupBy("pid").agg(F.sum("neg").alias("part_neg"))
-    before = totals.select("pid", (F.sum("part_neg").over(Window.orderBy("pid")) - F.col("part_neg")).alias("offset"))
-    local = F.sum("neg").over(Window.partitionBy("pid").orderBy("s").rowsBetween(Window.unboundedPreceding, -1))
-    cum = (ranked.withColumn("below_local", F.coalesce(local, F.lit(0.0)))
-           .join(F.broadcast(before), "pid")
-           .withColumn("below", F.col("below_local") + F.col("offset")))
+    cum = running_total(per_score, "s", "neg", "below")
     return cum.agg(
         F.try_divide(F.sum(F.col("pos") * F.col("below") + 0.5 * F.col("pos") * F.col("neg")),
                      F.sum("pos") * F.sum("neg")).alias("auc"))

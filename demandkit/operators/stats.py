@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.session import materialize
+
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: max, min, mean, sample variance (null below 2 rows), L1 and L2 norms, rows."""
@@ -61,22 +61,45 @@ def pearson_pair(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"), _pearson(F.col(x), F.col(y)).alias("pearson"))
 
 
+def running_total(counts: DataFrame, by: str, number: str, name: str) -> DataFrame:
+    """Add to each row the sum of ``number`` over the rows with a smaller value of ``by``, which must be unique.
+
+    The rows are cut into ranges; each range sums up on its own and adds the
+    totals of the ranges before it, so no task holds them all.
+    """
+    # Written once: both branches below must see the same range borders, which are drawn from a sample.
+    ranged = materialize(counts.repartitionByRange(by).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("_range").agg(F.sum(number).alias("_total"))
+    before = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_before"))
+    local = F.sum(number).over(Window.partitionBy("_range").orderBy(by).rowsBetween(Window.unboundedPreceding, -1))
+    return (ranged.withColumn("_local", F.coalesce(local, F.lit(0))).join(F.broadcast(before), "_range")
+            .withColumn(name, F.col("_local") + F.col("_before")).drop("_range", "_local", "_before"))
+
+
+def mean_ranks(df: DataFrame, col: str) -> DataFrame:
+    """Each distinct value of a column (``value``) with the mean rank of its rows (``rank``, from 1).
+
+    Equal values are counted before they move, so even a value that most rows
+    share is one row here.
+    """
+    counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+    return running_total(counts, "value", "_n", "_below").select(
+        "value", (F.col("_below") + (F.col("_n") + 1) / 2).alias("rank"))
+
+
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman rank correlation of every ordered pair; tied values share their mean rank.
 
-    Uses MLlib's distributed implementation (each column is ranked by a
-    distributed sort); only the small k-by-k matrix reaches the driver.
-    Constant columns give null.
+    Ranks come from the counts of distinct values and are joined to the rows;
+    adaptive execution broadcasts short lists of values and splits the rows of
+    a very common one.  Constant columns give null.
     """
-    spark = df.sparkSession
-    vec = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])).alias("v"))
-    matrix = Correlation.corr(vec, "v", "spearman").head()[0].toArray()
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            v = float(matrix[i][j])
-            rows.append((a, b, None if v != v else v))
-    return spark.createDataFrame(rows, "row_col string, col_col string, value double")
+    values = df.select(*[(F.col(c).cast("double") + 0.0).alias(c) for c in cols])  # -0.0 and 0.0 are one value
+    ranked = values
+    for c in cols:
+        ranks = mean_ranks(values.where(F.col(c).isNotNull()), c)
+        ranked = ranked.join(ranks.select(F.col("value").alias(c), F.col("rank").alias(f"{c}__rank")), c, "left")
+    return pearson_matrix(ranked.select(*[F.col(f"{c}__rank").alias(c) for c in cols]), cols)
 
 
 def chi_square_fit(observed: DataFrame, category: str, expected_shares: Mapping[str, float]) -> DataFrame:

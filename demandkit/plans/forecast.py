@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators import forecast as fc
+from demandkit.operators import order_risk
 from demandkit.operators import rides as ride_ops
 from demandkit.plans import rides as rides_plans
 from demandkit.session import materialize, read_table, work_path
@@ -131,6 +132,20 @@ def forecast_new_days(spark: SparkSession, folder: str, days: int = 5, out_path:
     return preds
 
 
+def predict_unanswered_orders(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The risk of each order of the later days to stay unanswered, learnt from all earlier orders.
+
+    Both sets of orders are flattened with the traffic and weather of their
+    own days.  The fitted model is saved as ``<out_path>/model`` and loaded
+    again to score.
+    """
+    out_path = out_path or work_path(spark, "order-risk")
+    known = materialize(order_risk.order_features(rides_plans.flat_orders(spark, folder)), "known-orders")
+    order_risk.fit_order_risk(known).write().overwrite().save(f"{out_path}/model")
+    later = rides_plans.flat_orders(spark, folder, "test_requests", "test_jams", "test_weather")
+    return order_risk.order_risk(PipelineModel.load(f"{out_path}/model"), order_risk.order_features(later))
+
+
 def _report(spark: SparkSession, preds: DataFrame, base: DataFrame, path: str) -> None:
     model_err = preds.agg(fc.rmse_of(preds, "demand", "pred_demand"), fc.rmse_of(preds, "supply", "pred_supply")).head()
     base_err = base.agg(fc.rmse_of(base, "demand", "pred_demand"), fc.rmse_of(base, "supply", "pred_supply")).head()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions.timeslots import legacy_slot_of, slot_key
-from demandkit.operators import relational
+from demandkit.operators import relational, retries
 from demandkit.operators import rides as ops
 from demandkit.session import read_table, work_path
 from demandkit.sources import rides as src
@@ -463,16 +463,16 @@ GROUP BY w.weather
 """
 
 
-def flat_orders(spark: SparkSession, folder: str) -> DataFrame:
+def flat_from(orders: DataFrame, districts: DataFrame, poi: DataFrame, traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """The flattened order table of five raw tables, with its ``day`` column."""
+    return ops.flatten_orders(ops.current_orders(versions(orders)), src.district_lookup(districts), src.poi_per_district(poi),
+                              src.traffic_readings(traffic), src.weather_per_slot(weather))
+
+
+def flat_orders(spark: SparkSession, folder: str, orders: str = "ride_requests", traffic: str = "traffic_jams",
+                weather: str = "weather_log") -> DataFrame:
     """The flattened order table with its ``day`` column (not written)."""
-    current = ops.current_orders(versions(read_table(spark, folder, "ride_requests")))
-    return ops.flatten_orders(
-        current,
-        _districts(spark, folder),
-        src.poi_per_district(read_table(spark, folder, "district_poi")),
-        src.traffic_readings(read_table(spark, folder, "traffic_jams")),
-        src.weather_per_slot(read_table(spark, folder, "weather_log")),
-    )
+    return flat_from(*_tables(spark, folder, orders, "district_map", "district_poi", traffic, weather))
 
 
 def flatten_orders(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -512,6 +512,30 @@ LEFT JOIN poi p ON c.start_district = p.district_hash
 """
 
 
+def passenger_retries(spark: SparkSession, folder: str, within_seconds: int = 600) -> DataFrame:
+    """How much of each district's daily gap is passengers asking again, and how many wishes for a ride were never met."""
+    return retries.passenger_retries(ops.current_orders(versions(read_table(spark, folder, "ride_requests"))), within_seconds)
+
+
+PASSENGER_RETRIES_SQL = "WITH " + VALID_ORDERS_SQL + "," + CURRENT_ORDERS_SQL + """,
+marked AS (
+  SELECT *, coalesce(lag(is_answered) OVER w = 0 AND order_ts - lag(order_ts) OVER w <= INTERVAL 600 SECOND, false) AS is_retry
+  FROM current WINDOW w AS (PARTITION BY passenger_id ORDER BY order_ts, order_id)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN is_retry THEN 0 ELSE 1 END) OVER (PARTITION BY passenger_id ORDER BY order_ts, order_id) AS wish FROM marked
+),
+wishes AS (
+  SELECT arg_min(start_district, (order_ts, order_id)) AS district_hash, arg_min(day, (order_ts, order_id)) AS day,
+         count(*) AS orders, sum(1 - is_answered) AS unanswered, arg_max(1 - is_answered, (order_ts, order_id)) AS unmet
+  FROM numbered GROUP BY passenger_id, wish
+)
+SELECT district_hash, day, count(*) AS wishes, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(unanswered) AS BIGINT) AS unanswered,
+       CAST(sum(unmet) AS BIGINT) AS unmet
+FROM wishes GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------------------
 # Sinks
 

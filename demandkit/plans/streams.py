@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.plans.rides import GAPS_SQL, VALID_ORDERS_SQL
 from demandkit.session import read_table, work_path
 from demandkit.sources.current_table import read_current
+from demandkit.streaming import late_limit
 from demandkit.streaming import orders as stream
 
 
@@ -25,3 +27,18 @@ def stream_district_gap(spark: SparkSession, folder: str, out_dir: str | None =
     stream.run_gaps(spark, folder, read_table(spark, folder, "district_map"), f"{out_dir}/facts", gaps,
                     f"{out_dir}/checkpoint", file_glob="ride_requests.parquet")
     return stream.read_gaps(spark, gaps)
+
+
+def stream_late_limit(spark: SparkSession, folder: str, limit_seconds: int = 3600, out_dir: str | None = None) -> DataFrame:
+    """Stream every order delivery into slot counts, leaving out those later than the limit; return the gaps.
+
+    State is released as soon as only late deliveries could still change it.
+    """
+    out_dir = out_dir or work_path(spark, "late_limit")
+    late_limit.run_late_limit(spark, folder, f"{out_dir}/counts", f"{out_dir}/checkpoint", limit_seconds, file_glob="ride_requests.parquet")
+    return late_limit.read_slot_gaps(spark, f"{out_dir}/counts", read_table(spark, folder, "district_map"))
+
+
+STREAM_LATE_LIMIT_SQL = ("WITH " + VALID_ORDERS_SQL + "," + GAPS_SQL + """
+SELECT * FROM gaps
+""").replace("FROM slotted GROUP BY ALL", "FROM slotted WHERE epoch_us(ingested_at) - epoch_us(order_ts) <= 3600000000 GROUP BY ALL")

@@ -58,6 +58,35 @@ def read_vectors(spark: SparkSession, path: str, header_marker: str | None = Non
     return lines.where(keep).select(array_to_vector(F.transform(cells, lambda c: c.cast("double"))).alias("features"))
 
 
+# A plain decimal number, perhaps with an exponent and with spaces around it.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def read_numbers(spark: SparkSession, path: str, n_columns: int, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
+    """Numeric text files without header: the good lines as columns ``c1..cN``, and the others as ``file`` and ``line``.
+
+    A good line holds exactly ``n_columns`` numbers.
+    """
+    fields = F.split("value", F.lit(f"\\Q{sep}\\E"))
+    good = (F.size(fields) == n_columns) & F.forall(fields, lambda x: x.rlike(NUMBER))
+    lines = spark.read.text(path)
+    numbers = [F.trim(F.get(fields, F.lit(i))).try_cast("double").alias(f"c{i + 1}") for i in range(n_columns)]
+    return (lines.where(good).select(*numbers),
+            lines.where(~good).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+
+
+def read_points(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of numbers as ``point``, an array of doubles.
+
+    Numbers are separated by tabs or spaces.  Empty fields are ignored, and so
+    are lines without any field and lines with a field that isn't a number,
+    such as a header.
+    """
+    fields = F.filter(F.split("value", r"\s+"), lambda x: x != "")
+    return (spark.read.text(path).where((F.size(fields) > 0) & F.forall(fields, lambda x: x.rlike(NUMBER)))
+            .select(F.transform(fields, lambda x: x.try_cast("double")).alias("point")))
+
+
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """LIBSVM file as ``label double, features vector`` (sparse, indices from 0)."""
     reader = spark.read.format("libsvm")

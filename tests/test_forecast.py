@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandkit.operators import forecast as fc
+from demandkit.operators.metrics import area_under_roc
 from demandkit.plans import forecast
 from tests.oracle import assert_same
 
@@ -43,9 +44,9 @@ def test_neural_forecast_laws(spark, sf001):
     base = forecast.forecast_baseline(spark, sf001)
     assert preds.count() == base.count()
     assert preds.where((F.col("pred_demand") < 0) | (F.col("pred_supply") < 0)).count() == 0
-    m = preds.agg(fc.rmse_of(preds, "demand", "pred_demand")).head()[0]
-    b = base.agg(fc.rmse_of(base, "demand", "pred_demand")).head()[0]
-    assert m <= 1.1 * b
+    for target in ("demand", "supply"):
+        m, b = (rows.agg(fc.rmse_of(rows, target, f"pred_{target}")).head()[0] for rows in (preds, base))
+        assert m <= 1.05 * b, target
 
 
 def test_new_days_use_nothing_from_those_days(spark, sf001, tmp_path):
@@ -64,3 +65,18 @@ def test_new_days_use_nothing_from_those_days(spark, sf001, tmp_path):
     assert blind.agg(F.sum("demand")).head()[0] == 0
     columns = ["district_id", "day", "slot", F.round("pred_demand", 9), F.round("pred_supply", 9)]
     assert preds.select(*columns).exceptAll(blind.select(*columns)).count() == 0
+
+
+def test_risk_of_orders_in_unknown_districts(spark, sf001, tmp_path):
+    risks = forecast.predict_unanswered_orders(spark, sf001, str(tmp_path / "out")).cache()
+    assert risks.count() == risks.select("order_id").distinct().count() > 5000
+    assert area_under_roc(risks, score="probability").head()[0] >= 0.57
+    assert (tmp_path / "out" / "model").exists()
+    # The later orders again, without drivers and from a district that no earlier order knows.
+    for name in ("ride_requests", "district_map", "district_poi", "traffic_jams", "weather_log", "test_jams", "test_weather"):
+        os.symlink(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    later = spark.read.parquet(f"{sf001}/test_requests.parquet")
+    new = F.when(F.xxhash64("order_id") % 2 == 0, F.lit("nowhere")).otherwise(F.col("start_district"))
+    later.withColumns({"driver_id": F.lit(None).cast("string"), "start_district": new}).write.parquet(str(tmp_path / "test_requests.parquet"))
+    blind = forecast.predict_unanswered_orders(spark, str(tmp_path))
+    assert blind.count() == risks.count() and blind.where("label = 0 or probability is null").count() == 0

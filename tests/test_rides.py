@@ -30,6 +30,7 @@ CASES = [
     ("orders_with_weather", rides.orders_with_weather, rides.ORDERS_WITH_WEATHER_SQL),
     ("weather_answer_rate", rides.weather_answer_rate, rides.WEATHER_ANSWER_RATE_SQL),
     ("flatten_orders", rides.flatten_orders, rides.FLATTEN_ORDERS_SQL),
+    ("passenger_retries", rides.passenger_retries, rides.PASSENGER_RETRIES_SQL),
     ("write_gap_csv", rides.write_gap_csv, rides.WRITE_GAP_CSV_SQL),
     ("join_left", rides.join_left, rides.JOIN_LEFT_SQL),
     ("join_right", rides.join_right, rides.JOIN_RIGHT_SQL),

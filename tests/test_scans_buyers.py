@@ -101,8 +101,6 @@ def test_perceptron_beats_majority(spark):
     assert _accuracy(out, "grade") > _majority_share(out, "grade")
 
 
-@pytest.mark.xfail(reason="without an intercept the class priors cannot be fitted; the grade signal is too weak",
-                   strict=False)
 def test_multinomial_logistic_beats_majority(spark):
     out = scans.multinomial_logistic(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     assert _accuracy(out, "grade") > _majority_share(out, "grade")
