@@ -38,3 +38,39 @@ def test_odd_rows(spark):
     assert mixing.sample_mixture(docs, share=1.0).schema == docs.schema
     assert mixing.sample_mixture(docs, share=1.0).count() == len(ODD_TEXTS)
     assert mixing.sample_mixture(documents(spark, [])).count() == 0
+
+
+def shares(drawn, dimension, weight="probability"):
+    rows = drawn.groupBy(dimension).agg(F.sum(F.col("n_tokens") * F.col(weight).cast("double")).alias("n")).collect()
+    return {r[0]: r.n / sum(x.n for x in rows) for r in rows}
+
+
+def test_draw_meets_the_targets_of_the_caller(spark):
+    kinds = ["the match and the team", "a court and a judge", "no word of note"]
+    rows = [(i, f"{kinds[i % 7 % 3]} {prose(i % 97, 20 + i % 30)}", ["a", "b", None][i % 11 % 3], "en" if i % 4 else "de") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    aims = {"source": {"a": 0.2, "b": 0.3, None: 0.5}, "lang": {"en": 0.6, "de": 0.4}, "topic": {"sport": 0.3, "law": 0.4, "general": 0.3}}
+    targets = spark.createDataFrame([(d, v, s) for d, x in aims.items() for v, s in x.items()], "dimension string, value string, share double")
+    drawn = mixing.draw_mixture(docs, share=0.4, targets=targets).cache()
+    for dimension, wanted in aims.items():
+        assert shares(drawn, dimension) == pytest.approx(wanted, rel=0.01)
+        assert shares(drawn, dimension, "drawn") == pytest.approx(wanted, rel=0.15)  # chance
+    assert drawn.agg(F.max("probability")).first()[0] <= 1
+    only = spark.createDataFrame([("source", "a", 1.0)], targets.schema)
+    assert {r[0] for r in mixing.draw_mixture(docs, share=0.1, targets=only).where("drawn").select("source").distinct().collect()} == {"a"}
+
+
+def test_report_names_targets_that_cannot_be_met(spark):
+    docs = spark.createDataFrame([(i, "word " * 20, "rare" if i % 10 == 0 else "big", "en") for i in range(500)],
+                                 "doc_id long, text string, source string, lang string")
+    rows = mixing.mixture_rows(docs)
+    assert mixing.mixture_report(mixing.fit_mixture(rows)).where("not met").count() == 0
+    targets = spark.createDataFrame([("source", "rare", 0.5), ("source", "big", 0.5)], "dimension string, value string, share double")
+    report = {(r.dimension, r.value): r for r in mixing.mixture_report(mixing.fit_mixture(rows, targets)).collect()}
+    assert not report["source", "rare"].met and report["source", "rare"].expected == report["source", "rare"].tokens
+
+
+def test_topics_by_words(spark):
+    texts = {"The team won the MATCH in court": "sport", "law and game": "law", "lawful gamer": "general", "": "general", None: "general"}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r[0]: r[1] for r in rows.select("text", mixing.word_topic(F.col("text"))).collect()} == texts
