@@ -25,6 +25,9 @@ def token_count(text: Column) -> Column:
     return F.ceil(F.octet_length(text) / 4).cast("long")
 
 
+# Characters that end a word besides the space.
+MARKS = "\t\n\r.,;:!?()[]\"'|/-"
+
 # Words that tell what a text is about.
 TOPICS = {
     "business": ["bank", "business", "company", "customer", "economy", "finance", "invoice", "market", "price", "trade"],
@@ -38,13 +41,18 @@ TOPICS = {
 
 def word_topic(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:
     """The topic whose words are the most frequent in a text, the first of equally frequent ones; ``general`` without any."""
-    known = "|".join(word for words in topics.values() for word in words)
-    hits = F.regexp_extract_all(F.lower(text), F.lit(rf"\b({known})\b"), F.lit(1))
-    number = lambda words: F.size(F.filter(hits, lambda x: x.isin(*words)))
-    counts = [F.struct(number(words).alias("n"), F.lit(-k).alias("order"), F.lit(name).alias("name"))
-              for k, (name, words) in enumerate(sorted(topics.items()))]
-    best = F.array_max(F.array(*counts))
-    return F.when(F.coalesce(F.size(hits), F.lit(0)) > 0, best["name"]).otherwise("general")
+    known = [word for words in topics.values() for word in words]
+    spaced = F.translate(F.lower(text), MARKS, " " * len(MARKS))
+    hits = F.filter(F.split(spaced, " "), lambda word: word.isin(*known))
+
+    def leading(found: Column) -> Column:
+        number = lambda words: F.size(F.filter(found, lambda word: word.isin(*words)))
+        counts = [F.struct(number(words).alias("n"), F.lit(-k).alias("order"), F.lit(name).alias("name"))
+                  for k, (name, words) in enumerate(sorted(topics.items()))]
+        return F.when(F.size(found) > 0, F.array_max(F.array(*counts))["name"]).otherwise("general")
+
+    # An array of one, so that the words are looked up once and not for every topic.
+    return F.coalesce(F.get(F.transform(F.array(hits), leading), F.lit(0)), F.lit("general"))
 
 
 def temper(cells: DataFrame, dimension: str, power: float, wanted: float) -> DataFrame:
