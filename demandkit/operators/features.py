@@ -2,7 +2,8 @@
 
 Codes are computed from aggregated distinct values (a partial aggregate, so
 a hot value never sits whole in one task) and attached by a join against the
-small code table, which is broadcast only after its size is checked.
+small code table, which is broadcast only after its size is checked.  Values
+are numbered range by range, so no task holds a whole column's values.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.operators.stats import running_totals
 from demandkit.session import bounded_broadcast
 
 
@@ -27,8 +29,8 @@ def dictionary(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     ]))
     distinct = (df.select(pairs.alias("p")).select("p.field", "p.value")
                 .where(F.col("value").isNotNull()).distinct())
-    code = F.row_number().over(Window.partitionBy("field").orderBy("value")) - 1
-    return distinct.select("field", "value", code.cast("int").alias("code"))
+    numbered = running_totals(distinct.withColumn("_one", F.lit(1)), ["value"], {"code": "_one"}, within="field")
+    return numbered.select("field", "value", F.col("code").cast("int").alias("code"))
 
 
 def encode_with(df: DataFrame, codes: DataFrame, field: str, out: str) -> DataFrame:
@@ -42,8 +44,8 @@ def encode_with(df: DataFrame, codes: DataFrame, field: str, out: str) -> DataFr
 def frequency_index(df: DataFrame, column: str) -> DataFrame:
     """``(value, n, index)``: distinct non-null values by count descending, ties by value ascending."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    idx = F.row_number().over(Window.orderBy(F.desc("n"), F.asc(column))) - 1
-    return counts.select(column, "n", idx.cast("double").alias("index"))
+    numbered = running_totals(counts.withColumn("_one", F.lit(1)), [F.desc("n"), F.asc(column)], {"index": "_one"})
+    return numbered.select(column, "n", F.col("index").cast("double").alias("index"))
 
 
 def one_hot_array(index: Column | str, size: Column | int) -> Column:
@@ -91,9 +93,9 @@ def encode_by_metadata(df: DataFrame) -> DataFrame:
         if f.dataType.typeName() not in {"string", "integer", "long", "short", "byte", "double", "float"}:
             raise TypeError(f"column {f.name!r} of type {f.dataType.simpleString()} cannot be encoded")
     names = [f.name for f in marked]
-    out = df.dropna(subset=names) if names else df
+    rows = out = df.dropna(subset=names) if names else df
     for name in names:
-        index = frequency_index(out, name)
+        index = frequency_index(rows, name)
         k = index.count()
         out = out.join(bounded_broadcast(index.select(name, F.col("index").alias(f"{name}_index"))), name, "left")
         out = out.withColumn(f"{name}_vector", one_hot_array(f"{name}_index", k))

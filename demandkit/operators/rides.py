@@ -20,6 +20,8 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,8 +91,8 @@ def top_gap_slots(gaps: DataFrame, k: int = 10) -> DataFrame:
                       "demand", "supply", "gap")
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """Latest version of each order: one row per ``order_id``.
+def current_orders(orders: DataFrame, by: Sequence[str] = ("order_id",)) -> DataFrame:
+    """Latest version of each order: one row per ``order_id``, or per combination of the columns ``by``.
 
     The greatest ``ingested_at`` wins; ties prefer an answered row, then the
     greatest driver id, then the greatest raw price, passenger, start district,
@@ -112,7 +114,7 @@ def current_orders(orders: DataFrame) -> DataFrame:
         F.col("order_time").alias("k7"),
         F.struct("driver_id", "price", "order_ts", "day", "slot", "time_slot").alias("v"),
     )
-    best = orders.groupBy("order_id").agg(F.max(rank).alias("r"))
+    best = orders.groupBy(*by).agg(F.max(rank).alias("r"))
     return best.select(
         "order_id",
         F.col("r.v.driver_id").alias("driver_id"),

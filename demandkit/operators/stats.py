@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.session import materialize
@@ -61,19 +61,34 @@ def pearson_pair(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"), _pearson(F.col(x), F.col(y)).alias("pearson"))
 
 
-def running_total(counts: DataFrame, by: str, number: str, name: str) -> DataFrame:
-    """Add to each row the sum of ``number`` over the rows with a smaller value of ``by``, which must be unique.
+def running_totals(counts: DataFrame, by: Sequence[Column | str], numbers: Mapping[str, str], within: str | None = None) -> DataFrame:
+    """Add to each row the sums of columns over the rows before it; ``numbers`` maps each new name to its column.
 
-    The rows are cut into ranges; each range sums up on its own and adds the
-    totals of the ranges before it, so no task holds them all.
+    ``by`` must order the rows without ties.  With ``within``, sums start anew
+    for each value of that column (few values, numbers of 0 or more).  The rows
+    are cut into ranges; each range sums up on its own and adds the totals of
+    the ranges before it, so no task holds them all.
     """
+    order = [within, *by] if within else list(by)
     # Written once: both branches below must see the same range borders, which are drawn from a sample.
-    ranged = materialize(counts.repartitionByRange(by).withColumn("_range", F.spark_partition_id()), "ranges")
-    totals = ranged.groupBy("_range").agg(F.sum(number).alias("_total"))
-    before = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_before"))
-    local = F.sum(number).over(Window.partitionBy("_range").orderBy(by).rowsBetween(Window.unboundedPreceding, -1))
-    return (ranged.withColumn("_local", F.coalesce(local, F.lit(0))).join(F.broadcast(before), "_range")
-            .withColumn(name, F.col("_local") + F.col("_before")).drop("_range", "_local", "_before"))
+    ranged = materialize(counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_total_{n}") for n, c in numbers.items()])
+    before = totals.select("_range", *[(F.sum(f"_total_{n}").over(Window.orderBy("_range")) - F.col(f"_total_{n}")).alias(f"_before_{n}")
+                                       for n in numbers])
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_local_{n}") for n, c in numbers.items()])
+    out = local.join(F.broadcast(before), "_range").select(
+        *[c for c in counts.columns], *[(F.col(f"_local_{n}") + F.col(f"_before_{n}")).alias(n) for n in numbers])
+    if within:
+        starts = out.groupBy(within).agg(*[F.min(n).alias(f"_start_{n}") for n in numbers])
+        out = out.join(F.broadcast(starts), within).select(
+            *counts.columns, *[(F.col(n) - F.col(f"_start_{n}")).alias(n) for n in numbers])
+    return out
+
+
+def running_total(counts: DataFrame, by: str, number: str, name: str) -> DataFrame:
+    """Add to each row the sum of ``number`` over the rows with a smaller value of ``by``, which must be unique."""
+    return running_totals(counts, [by], {name: number})
 
 
 def mean_ranks(df: DataFrame, col: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators import forecast as fc
-from demandkit.operators import order_risk
+from demandkit.operators import drift, order_risk, readings
 from demandkit.operators import rides as ride_ops
 from demandkit.plans import rides as rides_plans
 from demandkit.session import materialize, read_table, work_path
@@ -146,6 +146,26 @@ def predict_unanswered_orders(spark: SparkSession, folder: str, out_path: str |
     return order_risk.order_risk(PipelineModel.load(f"{out_path}/model"), order_risk.order_features(later))
 
 
+DRIFT_CATEGORIES = ("start_region", "dest_region", "start_region_tj_level", "dest_region_tj_level", "poi_class", "weather", "answered")
+DRIFT_NUMBERS = ("price", "temperature", "pm2p5", "slot")
+
+
+def order_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the orders of later days differ from the earlier ones that a saved model has learnt from, column by column."""
+    def orders(*tables: str) -> DataFrame:
+        return rides_plans.flat_orders(spark, folder, *tables).withColumn("answered", F.col("driver_id").isNotNull()).withColumn(
+            "slot", F.substring_index("time_slot", "-", -1))
+
+    return drift.column_drift(orders(), orders("test_requests", "test_jams", "test_weather"), DRIFT_CATEGORIES, DRIFT_NUMBERS)
+
+
+def complete_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The last known traffic and weather values of each district and slot, and their age: features without holes."""
+    orders, districts = _inputs(spark, folder)
+    return readings.complete_readings(districts, read_table(spark, folder, "traffic_jams"), read_table(spark, folder, "weather_log"),
+                                      *fc.order_day_range(orders))
+
+
 def _report(spark: SparkSession, preds: DataFrame, base: DataFrame, path: str) -> None:
     model_err = preds.agg(fc.rmse_of(preds, "demand", "pred_demand"), fc.rmse_of(preds, "supply", "pred_supply")).head()
     base_err = base.agg(fc.rmse_of(base, "demand", "pred_demand"), fc.rmse_of(base, "supply", "pred_supply")).head()
@@ -213,3 +233,58 @@ SELECT district_id, count(*) AS n,
        END AS pearson
 FROM feats WHERE level1_roads IS NOT NULL GROUP BY district_id
 """
+
+ORDER_DRIFT_SQL = ("WITH known AS (" + rides_plans.FLATTEN_ORDERS_SQL + "), later AS (" + rides_plans.FLATTEN_ORDERS_SQL.replace(
+    "ride_requests", "test_requests").replace("traffic_jams", "test_jams").replace("weather_log", "test_weather") + """),
+both_sides AS (SELECT *, 'known' AS side FROM known UNION ALL SELECT *, 'later' AS side FROM later),
+orders AS (SELECT *, driver_id IS NOT NULL AS answered, string_split(time_slot, '-')[-1] AS slot FROM both_sides),
+cells AS (""" + " UNION ALL ".join(
+    [f"SELECT side, '{c}' AS name, CAST({c} AS VARCHAR) AS text, NULL AS number FROM orders" for c in DRIFT_CATEGORIES]
+    + [f"SELECT side, '{c}' AS name, NULL AS text, CAST({c} AS DOUBLE) AS number FROM orders" for c in DRIFT_NUMBERS]) + """),
+counts AS (
+  SELECT name, text, number, count(*) FILTER (side = 'known') AS a, count(*) FILTER (side = 'later') AS b,
+         text IS NOT NULL OR number IS NOT NULL AS given
+  FROM cells GROUP BY ALL
+),
+shares AS (
+  SELECT *, a / sum(a) OVER w AS p, b / sum(b) OVER w AS q FROM counts WHERE given WINDOW w AS (PARTITION BY name)
+),
+sums AS (SELECT *, sum(p - q) OVER (PARTITION BY name ORDER BY number) AS ahead FROM shares),
+distances AS (
+  SELECT name, CASE WHEN any_value(text) IS NULL THEN max(abs(ahead)) ELSE sum(abs(p - q)) / 2 END AS distance,
+         coalesce(sum(q) FILTER (a = 0), 0) AS unseen
+  FROM sums GROUP BY name
+)
+SELECT name AS "column", any_value(distance) AS distance, any_value(unseen) AS unseen,
+       coalesce(sum(a) FILTER (NOT given), 0) / sum(a) AS missing_train, coalesce(sum(b) FILTER (NOT given), 0) / sum(b) AS missing_later
+FROM counts LEFT JOIN distances USING (name) GROUP BY name
+""")
+
+COMPLETE_READINGS_SQL = ("WITH " + rides_plans.VALID_ORDERS_SQL + r""",
+bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM slotted),
+dmap AS (SELECT district_hash, min(district_id) AS district_id FROM district_map GROUP BY 1),
+grid AS (
+  SELECT district_hash, district_id, CAST(till - INTERVAL 10 MINUTE AS DATE) AS day, till
+  FROM dmap, (SELECT unnest(generate_series(lo + INTERVAL 10 MINUTE, hi + INTERVAL 1 DAY, INTERVAL 10 MINUTE)) AS till FROM bounds)
+),
+texts AS (
+  SELECT district_hash, try_strptime(tj_time, '%Y-%m-%d %H:%M:%S') AS ts, trim(unnest(list_prepend(tj_level, more_levels)), ' ') AS text
+  FROM traffic_jams WHERE regexp_full_match(tj_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+),
+roads AS (
+  SELECT district_hash, ts, text[1] AS level, max(CAST(text[3:] AS INTEGER)) AS n
+  FROM texts WHERE ts IS NOT NULL AND regexp_full_match(text, '[1-4]:[0-9]{1,9}') GROUP BY ALL
+),
+sky AS (
+  SELECT *, try_strptime(report_time, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM weather_log WHERE regexp_full_match(report_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+)
+SELECT g.district_hash, g.district_id, g.day, CAST((epoch(g.till) - epoch(g.day)) / 600 AS INTEGER) AS slot,
+       r1.n AS level1_roads, r2.n AS level2_roads, r3.n AS level3_roads, r4.n AS level4_roads,
+       CAST(epoch(g.till) / 600 - 1 - floor(epoch(r1.ts) / 600) AS INTEGER) AS level1_age, w.v AS weather, c.v AS temperature,
+       p.v AS pm25, CAST(epoch(g.till) / 600 - 1 - floor(epoch(w.ts) / 600) AS INTEGER) AS weather_age
+FROM grid g
+""" + "\n".join(f"""ASOF LEFT JOIN (SELECT * FROM roads WHERE level = '{k}') r{k}
+  ON g.district_hash = r{k}.district_hash AND g.till > r{k}.ts""" for k in readings.LEVELS) + "\n" + "\n".join(
+    f"""ASOF LEFT JOIN (SELECT ts, max({c}) AS v FROM sky WHERE {c} IS NOT NULL AND ts IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) GROUP BY ts) {a}
+  ON g.till > {a}.ts""" for a, c in (("w", "weather"), ("c", "temperature"), ("p", "pm25"))))

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions.timeslots import legacy_slot_of, slot_key
-from demandkit.operators import relational, retries
+from demandkit.operators import relational, relocations, retries
 from demandkit.operators import rides as ops
 from demandkit.session import read_table, work_path
 from demandkit.sources import rides as src
 from demandkit.sources.current_table import merge_into_current, read_current, versions
+from demandkit.sources.order_history import merge_into_history, read_history
 
 # ---------------------------------------------------------------------------
 # Shared SQL fragments (DuckDB) for valid orders.
@@ -536,6 +537,51 @@ FROM wishes GROUP BY ALL
 """
 
 
+def driver_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which districts drivers move without a passenger, from the end of one ride to the start of the next."""
+    current = ops.current_orders(versions(read_table(spark, folder, "ride_requests")))
+    return relocations.driver_relocations(current, _districts(spark, folder))
+
+
+DRIVER_RELOCATIONS_SQL = "WITH " + VALID_ORDERS_SQL + "," + CURRENT_ORDERS_SQL + """,
+dmap AS (SELECT district_hash, min(district_id) AS district_id FROM district_map GROUP BY 1),
+moves AS (
+  SELECT driver_id, lag(dest_district) OVER w AS from_hash, start_district AS to_hash, order_ts,
+         lag(order_ts) OVER w AS before
+  FROM current WHERE is_answered = 1 WINDOW w AS (PARTITION BY driver_id ORDER BY order_ts, order_id)
+)
+SELECT from_hash, to_hash, f.district_id AS from_id, t.district_id AS to_id, count(*) AS moves,
+       count(DISTINCT driver_id) AS drivers, avg(epoch(order_ts) - epoch(before)) AS mean_pause
+FROM moves LEFT JOIN dmap f ON f.district_hash = from_hash LEFT JOIN dmap t ON t.district_hash = to_hash
+WHERE before IS NOT NULL GROUP BY ALL
+"""
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that an order has had, with the time span in which it held, to rebuild any past report."""
+    table = work_path(spark, "order_history")
+    merge_into_history(versions(read_table(spark, folder, "ride_requests")), table, batch=0)
+    return read_history(spark, table)
+
+
+ORDER_HISTORY_SQL = "WITH " + VALID_ORDERS_SQL + "," + CURRENT_ORDERS_SQL.replace(
+    "current AS", "states AS").replace("BY order_id ORDER", "BY order_id, ingested_at ORDER") + """,
+typed AS (
+  SELECT order_id, CASE WHEN is_answered = 1 THEN driver_id END AS driver_id, passenger_id, start_district, dest_district,
+         price_num AS price, order_ts, day, slot, strftime(day, '%Y-%m-%d') || '-' || CAST(slot AS VARCHAR) AS time_slot, ingested_at
+  FROM states
+),
+marked AS (
+  SELECT *, row(driver_id, passenger_id, start_district, dest_district, price, order_ts) AS state,
+         lag(state) OVER (PARTITION BY order_id ORDER BY ingested_at) AS before
+  FROM typed
+)
+SELECT * EXCLUDE (ingested_at, state, before), ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY order_id ORDER BY ingested_at) AS valid_to
+FROM marked WHERE state IS DISTINCT FROM before
+"""
+
+
 # ---------------------------------------------------------------------------
 # Sinks
 
