@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.timeslots import SLOTS_PER_DAY
-from demandkit.session import bounded_broadcast
+from demandkit.operators.network import Network, fit_network
+from demandkit.session import bounded_broadcast, materialize
 
 LAGS = (1, 2, 3)
 
@@ -182,45 +183,54 @@ def rmse_of(preds: DataFrame, actual: str, predicted: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(actual) - F.col(predicted), 2)))
 
 
-def neural_forecast(features: DataFrame, test_day: datetime.date, hidden: tuple[int, ...] = (32, 16),
-                    max_iter: int = 100, seed: int = 1234):
-    """Feed-forward neural network forecast of demand and supply for rows on or after ``test_day``.
+TARGETS = ("demand", "supply")
+NETWORK_INPUTS = [*[f"{t}_{name}" for t in TARGETS for name in ("weekday_mean", "slot_mean", "lag1", "lag2", "lag3")],
+                  "weather", "temperature", "level1_roads"]
 
-    Spark ML's only neural network is the multilayer perceptron classifier,
-    so each target's count is its class: the output layer has one unit per
-    count from 0 to the largest count seen in training, and the forecast is
-    the expected count under the predicted class probabilities.  Inputs are
-    the regression inputs, standardised.  Returns ``(predictions, models)``.
-    """
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-    from pyspark.ml.feature import StandardScaler
-    from pyspark.ml.functions import vector_to_array
-
-    frame = model_frame(features, test_day)
-    frame = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="x").transform(frame.withColumn(
-        "weather", F.col("weather").cast("double")).withColumn("level1_roads", F.col("level1_roads").cast("double")))
-    train = frame.where(F.col("day") < F.lit(test_day)).cache()
-    test = frame.where(F.col("day") >= F.lit(test_day))
-    top = train.agg(F.max("demand"), F.max("supply")).head()
-    fitted = {}
-    for target, largest in zip(("demand", "supply"), top):
-        classes = int(largest or 0) + 1
-        mlp = MultilayerPerceptronClassifier(
-            layers=[len(MODEL_INPUTS), *hidden, max(classes, 2)], maxIter=max_iter, seed=seed, blockSize=128,
-            featuresCol="z", labelCol=f"{target}_class", probabilityCol=f"p_{target}",
-            predictionCol=f"c_{target}", rawPredictionCol=f"r_{target}")
-        pipeline = Pipeline(stages=[StandardScaler(inputCol="x", outputCol="z", withMean=True, withStd=True), mlp])
-        fitted[target] = pipeline.fit(train.withColumn(f"{target}_class", F.col(target).cast("double")))
-        test = fitted[target].transform(test).drop("z")
-    train.unpersist()
 
-    def expected(col: str) -> Column:
-        probs = vector_to_array(F.col(col))
-        return F.aggregate(F.transform(probs, lambda p, i: p * i), F.lit(0.0), lambda acc, v: acc + v)
+def network_frame(features: DataFrame, test_day: datetime.date) -> DataFrame:
+    """Features with the means of training days, nulls filled, ready for the network.
 
-    out = test.select("district_id", "day", "slot", "demand", "supply",
-                      expected("p_demand").alias("pred_demand"), expected("p_supply").alias("pred_supply"))
-    return out, fitted
+    A training row's own count is left out of its means, so that they tell as
+    much about it as about a row of a later day.
+    """
+    rows = features.withColumn("known", (F.col("day") < F.lit(test_day)).cast("long"))
+    sums = [F.sum(t).alias(f"{t}_sum") for t in TARGETS] + [F.count(F.lit(1)).alias("n")]
+    for name, keys in (("slot_mean", ["district_id", "slot"]), ("weekday_mean", ["district_id", "slot", "weekday"])):
+        rows = rows.join(rows.where("known = 1").groupBy(*keys).agg(*sums), keys, "left")
+        for t in TARGETS:
+            wider = F.lit(0.0) if name == "slot_mean" else F.col(f"{t}_slot_mean")
+            others = F.try_divide(F.col(f"{t}_sum") - F.col(t) * F.col("known"), F.col("n") - F.col("known"))
+            rows = rows.withColumn(f"{t}_{name}", F.coalesce(others, wider))
+        rows = rows.drop("n", *[f"{t}_sum" for t in TARGETS])
+    return rows.select("district_id", "day", "slot", *TARGETS, "known",
+                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NETWORK_INPUTS])
+
+
+def neural_forecast(features: DataFrame, test_day: datetime.date, seed: int = 1234) -> tuple[DataFrame, Network]:
+    """Neural-network forecast of demand and supply for rows on or after ``test_day``.
+
+    One network learns by how much both counts depart from the mean of the same
+    district, slot and weekday, in standard deviations of that difference.
+    Returns ``(predictions, network)``; forecasts are 0 or more and rounded to
+    six places, so that runs agree.
+    """
+    frame = materialize(network_frame(features, test_day).repartition("district_id", "day").sortWithinPartitions(
+        "district_id", "day", "slot"), "network-rows")
+    train = frame.where("known = 1")
+    off = {t: F.col(t) - F.col(f"{t}_weekday_mean") for t in TARGETS}
+    stats = train.agg(*[F.round(F.avg(c), 9).alias(f"{c}_mean") for c in NETWORK_INPUTS],
+                      *[F.round(F.stddev_pop(c), 9).alias(f"{c}_sd") for c in NETWORK_INPUTS],
+                      *[F.round(F.sqrt(F.avg(d * d)), 9).alias(f"{t}_off") for t, d in off.items()]).head()
+    scale = {t: stats[f"{t}_off"] or 1.0 for t in TARGETS}
+    x = F.array(*[(F.col(c) - F.lit(stats[f"{c}_mean"] or 0.0)) / F.lit(stats[f"{c}_sd"] or 1.0) for c in NETWORK_INPUTS])
+    rows = train.select(x.alias("x"), F.array(*[off[t] / F.lit(scale[t]) for t in TARGETS]).alias("wanted")).persist()
+    network = fit_network(rows, "x", "wanted", len(NETWORK_INPUTS), len(TARGETS), seed=seed)
+    rows.unpersist()
+    found = network.predict(frame.where("known = 0").withColumn("x", x), "x", "found")
+    return found.select("district_id", "day", "slot", *TARGETS, *[
+        F.round(F.greatest(F.col(f"{t}_weekday_mean") + F.col("found")[i] * scale[t], F.lit(0.0)), 6).alias(f"pred_{t}")
+        for i, t in enumerate(TARGETS)]), network
 
 
 def weekly_profile(features: DataFrame) -> DataFrame:

@@ -91,16 +91,15 @@ def forecast_neural_network(spark: SparkSession, folder: str, test_day: datetime
                             out_path: str | None = None) -> DataFrame:
     """Neural-network forecast of demand and supply for the held-out days (default: the last order day).
 
-    The fitted networks are saved under ``out_path`` and the test RMSE is
+    The fitted network is saved under ``out_path`` and the test RMSE is
     written beside the historical-mean baseline's.
     """
     out_path = out_path or work_path(spark, "neural_forecast")
     features, _, last = feature_table(spark, folder)
     test_day = test_day or last
     features = materialize(features, "slot-features")
-    preds, fitted = fc.neural_forecast(features, test_day)
-    for target, model in fitted.items():
-        model.write().overwrite().save(f"{out_path}/model_{target}")
+    preds, network = fc.neural_forecast(features, test_day)
+    network.save(spark, f"{out_path}/model")
     _report(spark, preds, fc.baseline_forecast(features, test_day), f"{out_path}/test_error")
     return preds
 
