@@ -15,7 +15,9 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -222,17 +224,50 @@ def neural_forecast(features: DataFrame, test_day: datetime.date, seed: int = 12
     stats = train.agg(*[F.round(F.avg(c), 9).alias(f"{c}_mean") for c in NETWORK_INPUTS],
                       *[F.round(F.stddev_pop(c), 9).alias(f"{c}_sd") for c in NETWORK_INPUTS],
                       *[F.round(F.sqrt(F.avg(d * d)), 9).alias(f"{t}_off") for t, d in off.items()]).head()
-    scale = {t: stats[f"{t}_off"] or 1.0 for t in TARGETS}
-    x = F.array(*[(F.col(c) - F.lit(stats[f"{c}_mean"] or 0.0)) / F.lit(stats[f"{c}_sd"] or 1.0) for c in NETWORK_INPUTS])
-    rows = train.select(x.alias("x"), F.array(*[off[t] / F.lit(scale[t]) for t in TARGETS]).alias("wanted")).persist()
-    network = fit_network(rows, "x", "wanted", len(NETWORK_INPUTS), len(TARGETS), seed=seed)
+    means, spreads = [stats[f"{c}_mean"] or 0.0 for c in NETWORK_INPUTS], [stats[f"{c}_sd"] or 1.0 for c in NETWORK_INPUTS]
+    scales = [stats[f"{t}_off"] or 1.0 for t in TARGETS]
+    x = F.array(*[(F.col(c) - m) / sd for c, m, sd in zip(NETWORK_INPUTS, means, spreads)])
+    rows = train.select(x.alias("x"), F.array(*[d / scale for d, scale in zip(off.values(), scales)]).alias("wanted")).persist()
+    network = fit_network(rows, "x", "wanted", len(NETWORK_INPUTS), len(TARGETS), seed=seed).unscaled(means, spreads, scales)
     rows.unpersist()
-    found = network.predict(frame.where("known = 0").withColumn("x", x), "x", "found")
+    found = network.predict(frame.where("known = 0").withColumn("x", F.array(*NETWORK_INPUTS)), "x", "found")
     return found.select("district_id", "day", "slot", *TARGETS, *[
-        F.round(F.greatest(F.col(f"{t}_weekday_mean") + F.col("found")[i] * scale[t], F.lit(0.0)), 6).alias(f"pred_{t}")
+        F.round(F.greatest(F.col(f"{t}_weekday_mean") + F.col("found")[i], F.lit(0.0)), 6).alias(f"pred_{t}")
         for i, t in enumerate(TARGETS)]), network
 
 
+def cluster_profiles(features: DataFrame, test_day: datetime.date, clusters: int = 4, seed: int = 1234) -> tuple[DataFrame, DataFrame]:
+    """Districts with their cluster and mean counts, and each cluster's course of the week in multiples of those means.
+
+    Districts whose orders spread alike over the hours of the day share a cluster.
+    """
+    train = features.where(F.col("day") < F.lit(test_day))
+    orders = F.col("demand") + F.col("supply")
+    hours = [F.coalesce(F.try_divide(F.sum(F.when(F.floor((F.col("slot") - 1) / 6) == h, orders)), F.sum(orders)), F.lit(0.0))
+             for h in range(24)]
+    districts = materialize(train.groupBy("district_id").agg(
+        *[F.avg(t).alias(f"{t}_level") for t in TARGETS], array_to_vector(F.array(*hours)).alias("hours")).orderBy("district_id"), "day-courses")
+    model = KMeans(k=clusters, seed=seed, featuresCol="hours", predictionCol="cluster").fit(districts)
+    districts = materialize(model.transform(districts).drop("hours"), "clusters")
+    course = [F.coalesce(F.try_divide(F.sum(t), F.sum(F.round(f"{t}_level", 9).cast("decimal(28,9)")).cast("double")), F.lit(0.0)).alias(f"{t}_course")
+              for t in TARGETS]
+    return districts, train.join(bounded_broadcast(districts), "district_id").groupBy("cluster", "weekday", "slot").agg(*course)
+
+
+def cluster_forecast(features: DataFrame, test_day: datetime.date, seed: int = 1234) -> DataFrame:
+    """Forecast from ``test_day`` on: a district's mean count times its cluster's course of the week.
+
+    A weekday not seen before has the mean course of the other days.
+    """
+    districts, courses = cluster_profiles(features, test_day, seed=seed)
+    courses = materialize(courses, "courses")
+    any_day = courses.groupBy("cluster", "slot").agg(*[F.avg(f"{t}_course").alias(f"{t}_any") for t in TARGETS])
+    rows = (features.where(F.col("day") >= F.lit(test_day)).join(bounded_broadcast(districts), "district_id", "left")
+            .join(F.broadcast(courses), ["cluster", "weekday", "slot"], "left").join(F.broadcast(any_day), ["cluster", "slot"], "left"))
+    return rows.select("district_id", "day", "slot", *TARGETS, *[
+        F.round(F.coalesce(F.col(f"{t}_level") * F.coalesce(f"{t}_course", f"{t}_any"), F.lit(0.0)), 6).alias(f"pred_{t}") for t in TARGETS])
+
+
 def weekly_profile(features: DataFrame) -> DataFrame:
     """Mean demand, supply and gap per district, weekday and slot over all grid days."""
     return features.groupBy("district_id", "weekday", "slot").agg(

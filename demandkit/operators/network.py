@@ -62,6 +62,15 @@ class Network:
         row = spark.read.parquet(path).head()
         return Network(tuple(row["sizes"]), np.array(row["weights"]))
 
+    def unscaled(self, means: Sequence[float], spreads: Sequence[float], scales: Sequence[float]) -> Network:
+        """The same network for inputs and outputs that are not standardised."""
+        weights, n, outs = self.weights.copy(), self.sizes[0], self.sizes[-1]
+        first = weights[:(n + 1) * self.sizes[1]].reshape(n + 1, -1)
+        first[:-1] /= np.array(spreads)[:, None]
+        first[-1] -= np.array(means) @ first[:-1]
+        weights[-(self.sizes[-2] + 1) * outs:].reshape(-1, outs)[:] *= np.array(scales)
+        return Network(self.sizes, weights)
+
     def predict(self, rows: DataFrame, inputs: str, output: str) -> DataFrame:
         """Add the forecast numbers of each row as array ``output``; ``inputs`` names an array column."""
         forward, _ = _passes(self.sizes)
@@ -79,7 +88,7 @@ class Network:
 
 
 def fit_network(rows: DataFrame, inputs: str, wanted: str, n_inputs: int, n_outputs: int, hidden: Sequence[int] = (16, 8),
-                steps: int = 60, rate: float = 0.02, seed: int = 1234) -> Network:
+                steps: int = 30, rate: float = 0.04, seed: int = 1234) -> Network:
     """Train on every row, with arrays of standardised numbers in ``inputs`` and ``wanted``.
 
     Each step is one pass over ``rows``, which should be stored or cached.  The

@@ -22,9 +22,11 @@ def _inputs(spark: SparkSession, folder: str):
     return orders, districts
 
 
-def feature_table(spark: SparkSession, folder: str) -> tuple[DataFrame, datetime.date, datetime.date]:
-    """Slot features over the order day range, with that range."""
+def feature_table(spark: SparkSession, folder: str, by_hash: bool = False) -> tuple[DataFrame, datetime.date, datetime.date]:
+    """Slot features over the order day range, with that range; ``by_hash`` puts district hashes into ``district_id``."""
     orders, districts = _inputs(spark, folder)
+    if by_hash:
+        districts = districts.withColumn("district_id", F.col("district_hash"))
     first, last = fc.order_day_range(orders)
     gaps = ride_ops.district_slot_gap(orders, districts)
     traffic = src.traffic_readings(read_table(spark, folder, "traffic_jams"))
@@ -104,6 +106,50 @@ def forecast_neural_network(spark: SparkSession, folder: str, test_day: datetime
     return preds
 
 
+FORECASTERS = ("mean", "network", "cluster")
+SLOT_KEY = ["district_id", "day", "slot"]
+
+
+def choose_forecast_model(spark: SparkSession, folder: str, days: int = 3, out_path: str | None = None) -> DataFrame:
+    """Forecasts of the last ``days`` days by three methods, and which of them comes closest.
+
+    Each day is forecast from the days before it: by the historical mean, by a
+    neural network and by clusters of districts.  The method with the smallest
+    sum of both root mean squared errors is trained on all days and saved as
+    ``<out_path>/model``; the errors for each day lie beside it.
+    """
+    out_path = out_path or work_path(spark, "forecast-choice")
+    features, first, last = feature_table(spark, folder, by_hash=True)
+    features = materialize(features, "slot-features")
+    forecasts = features.limit(0).select(*SLOT_KEY, *fc.TARGETS, *[F.lit(0.0).alias(f"{f}_{t}") for f in FORECASTERS for t in fc.TARGETS])
+    for back in reversed(range(min(days, (last - first).days))):
+        day = last - datetime.timedelta(days=back)
+        known = features.where(F.col("day") <= F.lit(day))
+        found = (fc.baseline_forecast(known, day), fc.neural_forecast(known, day)[0], fc.cluster_forecast(known, day))
+        rows = known.where(F.col("day") == F.lit(day)).select(*SLOT_KEY, *fc.TARGETS)
+        for name, preds in zip(FORECASTERS, found):
+            rows = rows.join(preds.select(*SLOT_KEY, *[F.col(f"pred_{t}").alias(f"{name}_{t}") for t in fc.TARGETS]), SLOT_KEY)
+        forecasts = forecasts.unionByName(rows)
+    forecasts = materialize(forecasts, "forecasts")
+
+    errors = [fc.rmse_of(forecasts, t, f"{f}_{t}").alias(f"{f}_{t}") for f in FORECASTERS for t in fc.TARGETS]
+    forecasts.groupBy("day").agg(*errors).coalesce(1).write.mode("overwrite").json(f"{out_path}/errors")
+    total = forecasts.agg(*errors).head()
+    chosen = min(FORECASTERS, key=lambda f: sum(total[f"{f}_{t}"] or 0.0 for t in fc.TARGETS))
+    after = last + datetime.timedelta(days=1)
+    if chosen == "network":
+        fc.neural_forecast(features, after)[1].save(spark, f"{out_path}/model")
+    elif chosen == "cluster":
+        for name, table in zip(("districts", "courses"), fc.cluster_profiles(features, after)):
+            table.write.mode("overwrite").parquet(f"{out_path}/model/{name}")
+    else:
+        fc.weekly_profile(features).write.mode("overwrite").parquet(f"{out_path}/model")
+    ids = _inputs(spark, folder)[1].select(F.col("district_hash"), F.col("district_id").alias("id"))
+    return forecasts.withColumnRenamed("district_id", "district_hash").join(ids, "district_hash", "left").select(
+        "district_hash", F.col("id").alias("district_id"), "day", "slot", *fc.TARGETS,
+        *[f"{f}_{t}" for f in FORECASTERS for t in fc.TARGETS], F.lit(chosen).alias("chosen"))
+
+
 def forecast_new_days(spark: SparkSession, folder: str, days: int = 5, out_path: str | None = None) -> DataFrame:
     """Forecast the ``days`` days after the last order day, beside the counts of the orders that came in later.
 

@@ -80,3 +80,16 @@ def test_risk_of_orders_in_unknown_districts(spark, sf001, tmp_path):
     later.withColumns({"driver_id": F.lit(None).cast("string"), "start_district": new}).write.parquet(str(tmp_path / "test_requests.parquet"))
     blind = forecast.predict_unanswered_orders(spark, str(tmp_path))
     assert blind.count() == risks.count() and blind.where("label = 0 or probability is null").count() == 0
+
+
+def test_chosen_forecaster_comes_closest(spark, sf001, tmp_path):
+    found = forecast.choose_forecast_model(spark, sf001, days=1, out_path=str(tmp_path)).cache()
+    names = [f"{f}_{t}" for f in forecast.FORECASTERS for t in ("demand", "supply")]
+    assert found.where(" OR ".join(f"{n} IS NULL OR {n} < 0" for n in names)).count() == 0
+    assert found.count() == found.select("district_hash", "slot").distinct().count()
+    errors = found.agg(*[fc.rmse_of(found, n.split("_")[1], n).alias(n) for n in names]).head().asDict()
+    for name in names:
+        assert errors[name] <= 1.05 * errors["mean_" + name.split("_")[1]]
+    sums = {f: errors[f"{f}_demand"] + errors[f"{f}_supply"] for f in forecast.FORECASTERS}
+    assert {r.chosen for r in found.select("chosen").distinct().collect()} == {min(sums, key=sums.get)}
+    assert (tmp_path / "model").exists() and spark.read.json(str(tmp_path / "errors")).count() == 1

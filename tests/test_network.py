@@ -35,3 +35,12 @@ def test_without_rows_the_forecast_stays_zero(spark):
     assert network.predict(none, "x", "found").count() == 0
     one = spark.createDataFrame([([1.0, 2.0],)], "x array<double>")
     assert network.predict(one, "x", "found").head()["found"] == [0.0]
+
+
+def test_unscaled_network_takes_raw_numbers():
+    forward, _ = _passes((2, 3, 2))
+    draw = np.random.default_rng(1)
+    network, raw = Network((2, 3, 2), draw.normal(size=3 * 3 + 4 * 2)), draw.normal(5, 3, (6, 2))
+    means, spreads, scales = [5.0, 4.0], [3.0, 2.0], [10.0, 0.5]
+    wanted = forward(network.weights, (raw - means) / spreads)[-1] * scales
+    assert forward(network.unscaled(means, spreads, scales).weights, raw)[-1] == pytest.approx(wanted)
