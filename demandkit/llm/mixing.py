@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from demandkit.session import bounded_broadcast, materialize
 
 SWEEPS_PER_TABLE = 3
+# Up to so many cells are fitted in one task, which saves a shuffle for each dimension of each sweep.
+CELLS_PER_TASK = 100_000
 DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -84,10 +86,13 @@ def rake(cells: DataFrame, dimensions: tuple[str, ...], tolerance: float = 1e-3,
     """
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     limit = F.col(most).cast("double") if most else F.lit(float("inf"))
+    tasks = cells.count() // CELLS_PER_TASK + 1
+    gather = lambda rows, d: rows.coalesce(1) if tasks == 1 else rows.repartition(tasks, d)
     before = float("inf")
     for _ in range(tables):
         for _ in range(SWEEPS_PER_TABLE):
             for d in dimensions:
+                cells = gather(cells, d)
                 value, target = Window.partitionBy(d), F.col(f"target_{d}")
                 full = F.col("weight") >= limit
                 fixed = F.coalesce(F.sum(F.when(full, limit)).over(value), F.lit(0.0))
@@ -98,8 +103,8 @@ def rake(cells: DataFrame, dimensions: tuple[str, ...], tolerance: float = 1e-3,
                 cells = cells.withColumn("weight", F.when(full & (factor < 1), limit).otherwise(F.col("weight")) * factor)
         cells = materialize(cells, "raked")
         given = F.least("weight", limit)
-        gaps = cells.select(*(F.abs(F.try_divide(F.sum(given).over(Window.partitionBy(d)), F.col(f"target_{d}")) - 1).alias(d)
-                              for d in dimensions))
+        off = lambda d: F.abs(F.try_divide(F.sum(given).over(Window.partitionBy(d)), F.col(f"target_{d}")) - 1).alias(d)
+        gaps = gather(cells, dimensions[0]).select(*map(off, dimensions))
         worst = gaps.agg(F.max(F.greatest(*dimensions))).first()[0]
         if worst is None or worst <= tolerance or worst > 0.999 * before:
             break
