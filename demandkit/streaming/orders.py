@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from demandkit.session import bounded_broadcast
 from demandkit.sources import rides as src
-from demandkit.sources.current_table import merge_into_current, versions, write_batch
+from demandkit.sources.current_table import merge_batches, merge_into_current, read_batches, versions, write_batch
 
 RAW_ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -90,6 +90,16 @@ def order_facts(batch: DataFrame) -> DataFrame:
     ).withColumn("hour", ((F.col("slot") - 1) / 6).cast("int"))
 
 
+def merged_facts(facts: DataFrame) -> DataFrame:
+    """One row per order and slot from the facts of several batches."""
+    return facts.groupBy("start_district", "day", "hour", "slot", "order_id").agg(F.max("answered").alias("answered"))
+
+
+def merge_facts(spark: SparkSession, facts_path: str) -> None:
+    """Merge the order facts that many batches left, so that later ones read few files; counts stay the same."""
+    merge_batches(spark, facts_path, FACT_TYPES, lambda facts: merged_facts(facts).hint("rebalance", *PARTITIONS), PARTITIONS)
+
+
 def gap_batch(spark: SparkSession, batch: DataFrame, batch_id: int, facts_path: str, gaps_path: str,
               districts: DataFrame) -> None:
     """Store a batch's order facts, then recount demand, supply and gap for the hours it touched.
@@ -98,13 +108,12 @@ def gap_batch(spark: SparkSession, batch: DataFrame, batch_id: int, facts_path:
     also restores hours that a stop while writing them left incomplete.
     """
     write_batch(order_facts(batch).hint("rebalance", *PARTITIONS), facts_path, batch_id, PARTITIONS)
-    facts = spark.read.schema(FACT_TYPES).parquet(facts_path)
+    facts = read_batches(spark, facts_path, FACT_TYPES)
     # A batch touches few hours; as literals they limit the scan to their folders.
     hours = facts.where(F.col("batch") == batch_id).select(*PARTITIONS).distinct().collect()
     key = F.concat_ws("|", *(F.col(c).cast("string") for c in PARTITIONS))
     touched = facts.where(key.isin([f"{h['day']}|{h['hour']}" for h in hours]))
-    orders = touched.groupBy("start_district", "day", "hour", "slot", "order_id").agg(F.max("answered").alias("answered"))
-    counts = orders.groupBy("start_district", "day", "hour", "slot").agg(
+    counts = merged_facts(touched).groupBy("start_district", "day", "hour", "slot").agg(
         F.count(F.lit(1)).alias("demand"), F.sum("answered").cast("long").alias("supply"))
     gaps = (counts.withColumnRenamed("start_district", "district_hash")
             .join(districts, "district_hash", "left")

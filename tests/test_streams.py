@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from demandkit.plans import rides, streams
-from demandkit.sources.current_table import read_current
+from demandkit.sources.current_table import merge_current, read_current
 from demandkit.streaming import orders as stream
 from tests.oracle import assert_same
 
@@ -99,3 +99,40 @@ def test_a_replay_restores_what_a_stop_while_writing_left_out(spark, odd, tmp_pa
     run(1)
     assert_same(read_current(spark, table), rides.UPSERT_CURRENT_ORDERS_SQL, odd)
     assert_same(stream.read_gaps(spark, gaps), rides.DISTRICT_SLOT_GAP_SQL, odd)
+
+
+def test_merged_batches_change_no_result(spark, odd, tmp_path):
+    source = _split_files(os.path.join(odd, "ride_requests.parquet"), 5)
+    table, quarantine, facts, gaps = (str(tmp_path / x) for x in ("table", "quarantine", "facts", "gaps"))
+    lookup = rides.src.district_lookup(spark.read.parquet(os.path.join(odd, "district_map.parquet")))
+
+    def run(batch_id):
+        batch = spark.read.parquet(os.path.join(source, f"part-00{batch_id}.parquet"))
+        stream.ingest_batch(spark, batch, batch_id, table, quarantine)
+        stream.gap_batch(spark, batch, batch_id, facts, gaps, lookup)
+
+    def merge():
+        merge_current(spark, table)
+        stream.merge_facts(spark, facts)
+
+    for batch_id in range(3):
+        run(batch_id)
+    merge()
+    # Readers take the merge, not the batches in it.
+    for path in (table, facts):
+        shutil.rmtree(Path(path) / "batch=0")
+    run(2)  # a stopped stream writes its newest batch again
+    run(3)
+    run(4)
+    merge()
+    # A merge that stopped midway has no mark of success: readers pass it by, the next run writes it anew.
+    for path in (table, facts):
+        merged = Path(path) / "batch=-4"
+        (merged / "_SUCCESS").unlink()
+        shutil.rmtree(next(merged.glob("day=*"), merged / "none"), ignore_errors=True)
+    for _ in range(2):
+        assert_same(read_current(spark, table), rides.UPSERT_CURRENT_ORDERS_SQL, odd)
+        days = streams.compact_order_tables(spark, table, facts, gaps)
+        assert_same(days, streams.COMPACT_ORDER_TABLES_SQL, odd)
+    run(4)  # counts the hours again, now from the merge
+    assert_same(stream.read_gaps(spark, gaps), rides.DISTRICT_SLOT_GAP_SQL, odd)
