@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.plans.rides import DISTRICT_SLOT_GAP_SQL, GAPS_SQL, UPSERT_CURRENT_ORDERS_SQL, VALID_ORDERS_SQL
-from demandkit.session import read_table, work_path
+from demandkit.session import read_table, table_pattern, work_path
 from demandkit.sources.current_table import merge_current, read_current
 from demandkit.streaming import late_limit
 from demandkit.streaming import orders as stream
@@ -16,8 +16,7 @@ def ingest_orders_stream(spark: SparkSession, folder: str, out_dir: str | None =
     """Stream every order delivery into a current-state table; return that table."""
     out_dir = out_dir or work_path(spark, "order_stream")
     table = f"{out_dir}/current_orders"
-    stream.run_ingest(spark, folder, table, f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
-                      file_glob="ride_requests.parquet")
+    stream.run_ingest(spark, table_pattern(folder, "ride_requests"), table, f"{out_dir}/quarantine", f"{out_dir}/checkpoint")
     return read_current(spark, table)
 
 

@@ -35,6 +35,18 @@ def _split_files(src: str, parts: int) -> str:
     return out
 
 
+def tables_in_parts(folder: str) -> str:
+    """A copy of the streamed tables in which the order table is a folder of three files."""
+    out = tempfile.mkdtemp(prefix="tables-in-parts-")
+    shutil.copytree(_split_files(os.path.join(folder, "ride_requests.parquet"), 3), f"{out}/ride_requests.parquet")
+    shutil.copy(os.path.join(folder, "district_map.parquet"), out)
+    return out
+
+
+def test_ingest_reads_a_table_of_several_files(spark, odd):
+    assert_same(streams.ingest_orders_stream(spark, tables_in_parts(odd)), rides.UPSERT_CURRENT_ORDERS_SQL, odd)
+
+
 def test_small_batches_and_restart(spark, odd):
     source = _split_files(os.path.join(odd, "ride_requests.parquet"), 6)
     out = tempfile.mkdtemp(prefix="ingest-")
