@@ -24,8 +24,8 @@ def stream_district_gap(spark: SparkSession, folder: str, out_dir: str | None =
     """Stream every order delivery into per-district slot counts; return the counts table."""
     out_dir = out_dir or work_path(spark, "gap_stream")
     gaps = f"{out_dir}/gaps"
-    stream.run_gaps(spark, folder, read_table(spark, folder, "district_map"), f"{out_dir}/facts", gaps,
-                    f"{out_dir}/checkpoint", file_glob="ride_requests.parquet")
+    stream.run_gaps(spark, table_pattern(folder, "ride_requests"), read_table(spark, folder, "district_map"), f"{out_dir}/facts",
+                    gaps, f"{out_dir}/checkpoint")
     return stream.read_gaps(spark, gaps)
 
 

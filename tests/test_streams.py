@@ -47,6 +47,10 @@ def test_ingest_reads_a_table_of_several_files(spark, odd):
     assert_same(streams.ingest_orders_stream(spark, tables_in_parts(odd)), rides.UPSERT_CURRENT_ORDERS_SQL, odd)
 
 
+def test_stream_gap_reads_a_table_of_several_files(spark, odd):
+    assert_same(streams.stream_district_gap(spark, tables_in_parts(odd)), rides.DISTRICT_SLOT_GAP_SQL, odd)
+
+
 def test_small_batches_and_restart(spark, odd):
     source = _split_files(os.path.join(odd, "ride_requests.parquet"), 6)
     out = tempfile.mkdtemp(prefix="ingest-")
