@@ -35,7 +35,7 @@ def stream_late_limit(spark: SparkSession, folder: str, limit_seconds: int = 360
     State is released as soon as only late deliveries could still change it.
     """
     out_dir = out_dir or work_path(spark, "late_limit")
-    late_limit.run_late_limit(spark, folder, f"{out_dir}/counts", f"{out_dir}/checkpoint", limit_seconds, file_glob="ride_requests.parquet")
+    late_limit.run_late_limit(spark, table_pattern(folder, "ride_requests"), f"{out_dir}/counts", f"{out_dir}/checkpoint", limit_seconds)
     return late_limit.read_slot_gaps(spark, f"{out_dir}/counts", read_table(spark, folder, "district_map"))
 
 

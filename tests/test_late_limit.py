@@ -9,7 +9,7 @@ import pytest
 from demandkit.plans import rides, streams
 from demandkit.streaming import late_limit
 from tests.oracle import assert_same
-from tests.test_streams import _split_files
+from tests.test_streams import _split_files, tables_in_parts
 
 
 @pytest.mark.parametrize("which", ["odd", "sf001"])
@@ -18,6 +18,10 @@ def test_matches_sql(spark, request, which):
     assert_same(streams.stream_late_limit(spark, folder), streams.STREAM_LATE_LIMIT_SQL, folder)
 
 
+def test_reads_a_table_of_several_files(spark, odd):
+    assert_same(streams.stream_late_limit(spark, tables_in_parts(odd)), streams.STREAM_LATE_LIMIT_SQL, odd)
+
+
 def test_without_late_rows_it_equals_the_gaps(spark, tiny):
     assert_same(streams.stream_late_limit(spark, tiny, limit_seconds=30 * 86_400), rides.DISTRICT_SLOT_GAP_SQL, tiny)
 
