@@ -35,6 +35,11 @@ def test_no_python_rows_or_cartesian_products(spark, tiny, job):
     assert not [f for f in FORBIDDEN if f in text]
 
 
+def test_products_of_document_pairs_are_not_shuffled(spark, tiny):
+    text = plan_text(messages.cosine_pairs(spark, tiny))
+    assert "Exchange" in text and "hashpartitioning(id1" not in text
+
+
 def test_flagship_scan_is_pruned(spark, tiny):
     text = plan_text(rides.district_slot_gap(spark, tiny))
     schema_lines = [line for line in text.splitlines() if line.startswith("ReadSchema") and "order_id" in line]
