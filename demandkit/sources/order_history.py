@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.operators.rides import current_orders
+from demandkit.operators.rides import current_orders, latest_versions
 from demandkit.operators.sequences import with_neighbour
 from demandkit.sources.current_table import VERSION_TYPES, write_batch
 from demandkit.sources.rides import CLEAN_ORDER_COLUMNS
@@ -21,7 +21,7 @@ DELIVERY = ("order_id", "ingested_at")
 
 def merge_into_history(deliveries: DataFrame, table_path: str, batch: int) -> None:
     """Add a batch of order versions (``current_table.versions``) to the history at ``table_path``."""
-    write_batch(current_orders(deliveries, DELIVERY), table_path, batch)
+    write_batch(latest_versions(deliveries, DELIVERY), table_path, batch)
 
 
 def order_spans(deliveries: DataFrame) -> DataFrame:
