@@ -59,6 +59,11 @@ def test_history_keeps_returning_states_and_skips_repeats(spark):
         (None, times[0], times[1]), ("d", times[1], times[2]), (None, times[2], None)]
 
 
+def test_history_of_orders_with_many_deliveries(spark, odd):
+    raw = versions(read_table(spark, odd, "ride_requests"))
+    assert_same(order_spans(raw, crowd=1), rides.ORDER_HISTORY_SQL, odd)
+
+
 def test_history_does_not_depend_on_batches(spark, tiny):
     raw = versions(read_table(spark, tiny, "ride_requests"))
     whole, parts, current = (work_path(spark, n) for n in ("whole", "parts", "current"))

@@ -44,6 +44,10 @@ def test_one_batch_of_current_orders_is_read_without_a_shuffle(spark, tiny):
     assert "Exchange" not in plan_text(rides.upsert_current_orders(spark, tiny))
 
 
+def test_order_history_is_read_with_one_shuffle(spark, tiny):
+    assert plan_text(rides.order_history(spark, tiny)).count("Arguments: hashpartitioning(") == 1
+
+
 def test_flagship_scan_is_pruned(spark, tiny):
     text = plan_text(rides.district_slot_gap(spark, tiny))
     schema_lines = [line for line in text.splitlines() if line.startswith("ReadSchema") and "order_id" in line]
