@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.session import materialize
-
 
 def with_neighbour(rows: DataFrame, key: str, time: str, value: Column, name: str, ties: Sequence[str] = (),
                    following: bool = False) -> DataFrame:
@@ -16,16 +14,17 @@ def with_neighbour(rows: DataFrame, key: str, time: str, value: Column, name: st
 
     Rows are ordered by ``time``, then ``ties``, which together must be unique
     within a key.  Without such a row the column is null.  Neighbours are found
-    within each hour first; the hours of a key pass on only their last (first)
-    row.  So a task holds one hour of a key at most, or one row for each hour.
+    within each day first; then only the first row of each day looks for its
+    neighbour in another day.  So a task holds one day of a key at most, or one
+    row for each day.
     """
-    rows = materialize(rows.withColumn("_hour", F.date_trunc("hour", time)).withColumn("_value", value), "sequence")
-    step, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time, *ties)
-    edges = rows.groupBy(F.col(key).alias("_key"), F.col("_hour").alias("_at")).agg(
-        edge("_value", F.struct(time, *ties)).alias("_edge"))
-    edges = edges.select("_key", "_at", step("_edge").over(Window.partitionBy("_key").orderBy("_at")).alias("_beyond"))
-    near = rows.withColumn("_near", step("_value").over(in_hour))
-    return (near.join(edges, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hour") == F.col("_at")), "left")
-            .withColumn(name, F.coalesce("_near", "_beyond"))
-            .drop("_hour", "_value", "_near", "_key", "_at", "_beyond"))
+    # Backwards in time, the next row is the previous one.
+    turn = F.desc if following else F.asc
+    days = rows.withColumn("_day", F.date_trunc("day", time)).repartition(key, "_day").withColumn("_value", value)
+    in_day = Window.partitionBy(key, "_day").orderBy(turn(time), *map(turn, ties))
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    near = days.select("*", F.lag("_value").over(in_day).alias("_near"), F.row_number().over(in_day).alias("_place"),
+                       F.last("_value").over(whole_day).alias("_edge"))
+    beyond = F.lag("_edge").over(Window.partitionBy(key).orderBy(turn("_day")))
+    first = near.where("_place = 1").select(*rows.columns, beyond.alias(name))
+    return near.where("_place > 1").select(*rows.columns, F.col("_near").alias(name)).unionByName(first)
