@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.session import materialize
-
 
 def passenger_retries(current: DataFrame, within_seconds: int = 600) -> DataFrame:
     """Wishes, orders, unanswered orders and unmet wishes per district and day of a wish's first order.
@@ -37,7 +35,8 @@ def passenger_retries(current: DataFrame, within_seconds: int = 600) -> DataFram
         F.min(F.struct("order_ts", "order_id", "start_district", "day")).alias("first"),
         F.max(F.struct("order_ts", "order_id", "open")).alias("last"),
         F.count(F.lit(1)).alias("orders"), F.sum("open").alias("unanswered"))
-    runs = materialize(runs, "order-runs")
+    # The ids have settled ties; without them less goes on to the next shuffle.
+    runs = runs.withColumn("first", F.col("first").dropFields("order_id")).withColumn("last", F.col("last").dropFields("order_id"))
 
     hours = runs.groupBy("passenger_id", "hour").agg(
         F.min(F.struct("run", "first", "last", "orders", "unanswered")).alias("head"),

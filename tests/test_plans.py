@@ -48,6 +48,12 @@ def test_order_history_is_read_with_one_shuffle(spark, tiny):
     assert plan_text(rides.order_history(spark, tiny)).count("Arguments: hashpartitioning(") == 1
 
 
+@pytest.mark.parametrize("job", [rides.passenger_retries, rides.driver_relocations], ids=["retries", "relocations"])
+def test_orders_are_chained_without_writing_them(spark, tiny, job):
+    text = plan_text(job(spark, tiny))
+    assert "ride_requests.parquet" in text and "/demandkit/" not in text
+
+
 def test_flagship_scan_is_pruned(spark, tiny):
     text = plan_text(rides.district_slot_gap(spark, tiny))
     schema_lines = [line for line in text.splitlines() if line.startswith("ReadSchema") and "order_id" in line]
