@@ -30,6 +30,10 @@ from demandkit.session import bounded_broadcast
 from demandkit.sources.rides import CLEAN_ORDER_COLUMNS, answered, latest_traffic_per_slot, parse_price
 
 
+# Days of districts whose traffic levels are broadcast, each with up to 144 levels.
+MOST_DISTRICT_DAYS = 50_000
+
+
 def demand_per_slot(valid: DataFrame) -> DataFrame:
     """City-wide number of valid order rows per slot; repeats count every time."""
     return (
@@ -258,18 +262,20 @@ def flatten_orders(current: DataFrame, districts: DataFrame, poi: DataFrame,
     partitioned writes.
     """
     lookup = bounded_broadcast(districts.select("district_hash", "district_id"))
-    # The per-slot traffic table grows with districts and days; adaptive
-    # execution broadcasts it only when its measured size is small.
-    slot_levels = latest_traffic_per_slot(traffic).select("district_hash", "day", "slot", "tj_level")
+    # One row per district and day, with the levels by slot: small enough to be
+    # broadcast for many more districts than a row per slot, so that the wide
+    # order rows need not be shuffled to meet them.
+    day_levels = bounded_broadcast(latest_traffic_per_slot(traffic).groupBy("district_hash", "day").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "tj_level"))).alias("levels")), MOST_DISTRICT_DAYS)
     w = bounded_broadcast(weather_slots.select("day", "slot", "weather", "temperature", "pm25"))
     facility = bounded_broadcast(poi.select("district_hash", "poi_class"))
 
     def ends(df: DataFrame, side: str) -> DataFrame:
         hash_col = f"{side}_district"
         ids = lookup.select(F.col("district_hash").alias(hash_col), F.col("district_id").alias(f"{side}_region_id"))
-        lv = slot_levels.select(F.col("district_hash").alias(hash_col), "day", "slot",
-                                F.col("tj_level").alias(f"{side}_region_tj_level"))
-        return df.join(ids, hash_col, "left").join(lv, [hash_col, "day", "slot"], "left")
+        lv = day_levels.select(F.col("district_hash").alias(hash_col), "day", "levels")
+        return (df.join(ids, hash_col, "left").join(lv, [hash_col, "day"], "left")
+                .withColumn(f"{side}_region_tj_level", F.col("levels")[F.col("slot")]).drop("levels"))
 
     out = ends(ends(current, "start"), "dest")
     out = out.join(w, ["day", "slot"], "left")

@@ -54,6 +54,17 @@ def test_orders_are_chained_without_writing_them(spark, tiny, job):
     assert "ride_requests.parquet" in text and "/demandkit/" not in text
 
 
+def test_flattening_never_shuffles_wide_orders_to_the_traffic(spark, tiny):
+    """Also where the traffic table is larger than what Spark broadcasts by itself."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        assert "SortMergeJoin" not in plan_text(rides.flat_orders(spark, tiny))
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_flagship_scan_is_pruned(spark, tiny):
     text = plan_text(rides.district_slot_gap(spark, tiny))
     schema_lines = [line for line in text.splitlines() if line.startswith("ReadSchema") and "order_id" in line]
