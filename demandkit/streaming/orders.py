@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandkit.operators.repeats import reduce_repeated
 from demandkit.session import bounded_broadcast
 from demandkit.sources import rides as src
 from demandkit.sources.current_table import merge_batches, merge_into_current, read_batches, versions, write_batch
@@ -83,16 +84,15 @@ def run_ingest(spark: SparkSession, source: str, table_path: str, quarantine_pat
 
 
 def order_facts(batch: DataFrame) -> DataFrame:
-    """One row per (start district, day, slot, order) with whether any of its rows was answered."""
-    clean = src.clean_orders(batch)
-    return clean.groupBy("start_district", "day", "slot", "order_id").agg(
-        F.max(F.col("driver_id").isNotNull().cast("int")).alias("answered")
-    ).withColumn("hour", ((F.col("slot") - 1) / 6).cast("int"))
+    """Start district, day, hour, slot and order of each delivery, and whether it was answered; :func:`merged_facts` joins repeats."""
+    return src.clean_orders(batch).select("start_district", "day", ((F.col("slot") - 1) / 6).cast("int").alias("hour"), "slot", "order_id",
+                                          F.col("driver_id").isNotNull().cast("int").alias("answered"))
 
 
 def merged_facts(facts: DataFrame) -> DataFrame:
-    """One row per order and slot from the facts of several batches."""
-    return facts.groupBy("start_district", "day", "hour", "slot", "order_id").agg(F.max("answered").alias("answered"))
+    """One row per order and slot, answered if any of its deliveries was, from the facts of one or several batches."""
+    keys = ["start_district", "day", "hour", "slot", "order_id"]
+    return reduce_repeated(facts, keys, lambda rows: rows.groupBy(*keys).agg(F.max("answered").alias("answered")))
 
 
 def merge_facts(spark: SparkSession, facts_path: str) -> None:
