@@ -466,7 +466,7 @@ GROUP BY w.weather
 
 def flat_from(orders: DataFrame, districts: DataFrame, poi: DataFrame, traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """The flattened order table of five raw tables, with its ``day`` column."""
-    return ops.flatten_orders(ops.current_orders(versions(orders)), src.district_lookup(districts), src.poi_per_district(poi),
+    return ops.flatten_orders(ops.typed_versions(ops.latest_orders(versions(orders))), src.district_lookup(districts), src.poi_per_district(poi),
                               src.traffic_readings(traffic), src.weather_per_slot(weather))
 
 
