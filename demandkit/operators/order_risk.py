@@ -13,6 +13,9 @@ CATEGORIES = ["start_region", "dest_region", "start_slot", "slot", "weekday", "h
 NUMBERS = ["price", "temperature", "pm2p5", "start_roads", "dest_roads"]
 BUCKETS = 1 << 15
 
+# A task keeps the vectors of so many orders, about 80 MB, and reads them in every iteration.
+ORDERS_PER_TASK = 500_000
+
 
 def order_features(flat: DataFrame) -> DataFrame:
     """Flattened orders (with ``day``) as ``order_id``, ``label`` (1.0 unanswered) and the model's inputs.
@@ -31,6 +34,18 @@ def order_features(flat: DataFrame) -> DataFrame:
         roads(F.col("start_region_tj_level")).alias("start_roads"), roads(F.col("dest_region_tj_level")).alias("dest_roads"))
 
 
+def dealt_out(features: DataFrame, most: int = ORDERS_PER_TASK) -> DataFrame:
+    """The model's inputs in tasks of about ``most`` orders or fewer.
+
+    Files don't bound that: their size says little about the number of orders in them.
+    """
+    inputs = features.select("label", *CATEGORIES, *NUMBERS)
+    orders = features.count()
+    if orders <= most:
+        return inputs
+    return inputs.repartition(max(-(-orders // most), features.sparkSession.sparkContext.defaultParallelism))
+
+
 def fit_order_risk(features: DataFrame, penalty: float = 0.01, iterations: int = 10) -> PipelineModel:
     """Logistic regression of the label on hashed categories and numbers.
 
@@ -41,7 +56,7 @@ def fit_order_risk(features: DataFrame, penalty: float = 0.01, iterations: int =
     return Pipeline(stages=[
         FeatureHasher(inputCols=[*CATEGORIES, *NUMBERS], outputCol="inputs", numFeatures=BUCKETS),
         LogisticRegression(featuresCol="inputs", regParam=penalty, maxIter=iterations),
-    ]).fit(features)
+    ]).fit(dealt_out(features))
 
 
 def order_risk(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandkit.operators import forecast as fc
+from demandkit.operators import order_risk
 from demandkit.operators.metrics import area_under_roc
 from demandkit.plans import forecast
 from tests.oracle import assert_same
@@ -93,3 +94,10 @@ def test_chosen_forecaster_comes_closest(spark, sf001, tmp_path):
     sums = {f: errors[f"{f}_demand"] + errors[f"{f}_supply"] for f in forecast.FORECASTERS}
     assert {r.chosen for r in found.select("chosen").distinct().collect()} == {min(sums, key=sums.get)}
     assert (tmp_path / "model").exists() and spark.read.json(str(tmp_path / "errors")).count() == 1
+
+
+def test_no_task_learns_from_a_whole_file(spark):
+    texts = [F.lit("x").alias(c) for c in order_risk.CATEGORIES]
+    orders = spark.range(0, 10_000, 1, 1).select(F.lit(1.0).alias("label"), *texts, *[F.col("id").cast("double").alias(c) for c in order_risk.NUMBERS])
+    tasks = order_risk.dealt_out(orders, 500).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).head()
+    assert tasks[0] == 10_000 and tasks[1] <= 600
