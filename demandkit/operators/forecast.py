@@ -13,6 +13,7 @@ feature reads the row's own slot except the targets.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -23,14 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.timeslots import SLOTS_PER_DAY
-from demandkit.operators.network import Network, fit_network
+from demandkit.operators.network import Network, fit_networks
 from demandkit.session import bounded_broadcast, materialize
 
 LAGS = (1, 2, 3)
 
 
 def order_day_range(orders: DataFrame) -> tuple[datetime.date, datetime.date]:
-    """First and last day holding a valid order (two scalars)."""
+    """First and last day holding a valid order (two scalars), from the orders or from their counts per slot."""
     r = orders.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).head()
     return r["lo"], r["hi"]
 
@@ -217,23 +218,36 @@ def neural_forecast(features: DataFrame, test_day: datetime.date, seed: int = 12
     Returns ``(predictions, network)``; forecasts are 0 or more and rounded to
     six places, so that runs agree.
     """
-    frame = materialize(network_frame(features, test_day).repartition("district_id", "day").sortWithinPartitions(
-        "district_id", "day", "slot"), "network-rows")
-    train = frame.where("known = 1")
-    off = {t: F.col(t) - F.col(f"{t}_weekday_mean") for t in TARGETS}
-    stats = train.agg(*[F.round(F.avg(c), 9).alias(f"{c}_mean") for c in NETWORK_INPUTS],
-                      *[F.round(F.stddev_pop(c), 9).alias(f"{c}_sd") for c in NETWORK_INPUTS],
-                      *[F.round(F.sqrt(F.avg(d * d)), 9).alias(f"{t}_off") for t, d in off.items()]).head()
-    means, spreads = [stats[f"{c}_mean"] or 0.0 for c in NETWORK_INPUTS], [stats[f"{c}_sd"] or 1.0 for c in NETWORK_INPUTS]
-    scales = [stats[f"{t}_off"] or 1.0 for t in TARGETS]
-    x = F.array(*[(F.col(c) - m) / sd for c, m, sd in zip(NETWORK_INPUTS, means, spreads)])
-    rows = train.select(x.alias("x"), F.array(*[d / scale for d, scale in zip(off.values(), scales)]).alias("wanted")).persist()
-    network = fit_network(rows, "x", "wanted", len(NETWORK_INPUTS), len(TARGETS), seed=seed).unscaled(means, spreads, scales)
-    rows.unpersist()
-    found = network.predict(frame.where("known = 0").withColumn("x", F.array(*NETWORK_INPUTS)), "x", "found")
-    return found.select("district_id", "day", "slot", *TARGETS, *[
-        F.round(F.greatest(F.col(f"{t}_weekday_mean") + F.col("found")[i], F.lit(0.0)), 6).alias(f"pred_{t}")
-        for i, t in enumerate(TARGETS)]), network
+    return neural_forecasts([(features, test_day)], seed)[0]
+
+
+def neural_forecasts(tests: Sequence[tuple[DataFrame, datetime.date]], seed: int = 1234) -> list[tuple[DataFrame, Network]]:
+    """The :func:`neural_forecast` of each pair of features and test day; their networks are trained side by side."""
+    frames, sets, scalings = [], [], []
+    for features, test_day in tests:
+        frame = materialize(network_frame(features, test_day).repartition("district_id", "day").sortWithinPartitions(
+            "district_id", "day", "slot"), "network-rows")
+        train = frame.where("known = 1")
+        off = {t: F.col(t) - F.col(f"{t}_weekday_mean") for t in TARGETS}
+        stats = train.agg(*[F.round(F.avg(c), 9).alias(f"{c}_mean") for c in NETWORK_INPUTS],
+                          *[F.round(F.stddev_pop(c), 9).alias(f"{c}_sd") for c in NETWORK_INPUTS],
+                          *[F.round(F.sqrt(F.avg(d * d)), 9).alias(f"{t}_off") for t, d in off.items()]).head()
+        means, spreads = [stats[f"{c}_mean"] or 0.0 for c in NETWORK_INPUTS], [stats[f"{c}_sd"] or 1.0 for c in NETWORK_INPUTS]
+        scales = [stats[f"{t}_off"] or 1.0 for t in TARGETS]
+        x = F.array(*[(F.col(c) - m) / sd for c, m, sd in zip(NETWORK_INPUTS, means, spreads)])
+        frames.append(frame)
+        sets.append(train.select(x.alias("x"), F.array(*[d / scale for d, scale in zip(off.values(), scales)]).alias("wanted")))
+        scalings.append((means, spreads, scales))
+    networks = [network.unscaled(*scaling) for network, scaling in zip(
+        fit_networks(sets, "x", "wanted", len(NETWORK_INPUTS), len(TARGETS), seed=seed), scalings)]
+
+    def forecast(frame: DataFrame, network: Network) -> DataFrame:
+        found = network.predict(frame.where("known = 0").withColumn("x", F.array(*NETWORK_INPUTS)), "x", "found")
+        return found.select("district_id", "day", "slot", *TARGETS, *[
+            F.round(F.greatest(F.col(f"{t}_weekday_mean") + F.col("found")[i], F.lit(0.0)), 6).alias(f"pred_{t}")
+            for i, t in enumerate(TARGETS)])
+
+    return [(forecast(frame, network), network) for frame, network in zip(frames, networks)]
 
 
 def cluster_profiles(features: DataFrame, test_day: datetime.date, clusters: int = 4, seed: int = 1234) -> tuple[DataFrame, DataFrame]:

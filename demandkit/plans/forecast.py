@@ -22,13 +22,18 @@ def _inputs(spark: SparkSession, folder: str):
     return orders, districts
 
 
+def _slot_counts(orders: DataFrame, districts: DataFrame) -> tuple[DataFrame, datetime.date, datetime.date]:
+    """Stored counts per district and slot with the range of their days: the orders are read once for both."""
+    gaps = materialize(ride_ops.district_slot_gap(orders, districts), "slot-counts")
+    return gaps, *fc.order_day_range(gaps)
+
+
 def feature_table(spark: SparkSession, folder: str, by_hash: bool = False) -> tuple[DataFrame, datetime.date, datetime.date]:
     """Slot features over the order day range, with that range; ``by_hash`` puts district hashes into ``district_id``."""
     orders, districts = _inputs(spark, folder)
     if by_hash:
         districts = districts.withColumn("district_id", F.col("district_hash"))
-    first, last = fc.order_day_range(orders)
-    gaps = ride_ops.district_slot_gap(orders, districts)
+    gaps, first, last = _slot_counts(orders, districts)
     traffic = src.traffic_readings(read_table(spark, folder, "traffic_jams"))
     weather = src.weather_per_slot(read_table(spark, folder, "weather_log"))
     return fc.slot_features(gaps, districts, traffic, weather, first, last), first, last
@@ -122,10 +127,10 @@ def choose_forecast_model(spark: SparkSession, folder: str, days: int = 3, out_p
     features, first, last = feature_table(spark, folder, by_hash=True)
     features = materialize(features, "slot-features")
     forecasts = features.limit(0).select(*SLOT_KEY, *fc.TARGETS, *[F.lit(0.0).alias(f"{f}_{t}") for f in FORECASTERS for t in fc.TARGETS])
-    for back in reversed(range(min(days, (last - first).days))):
-        day = last - datetime.timedelta(days=back)
-        known = features.where(F.col("day") <= F.lit(day))
-        found = (fc.baseline_forecast(known, day), fc.neural_forecast(known, day)[0], fc.cluster_forecast(known, day))
+    test_days = [last - datetime.timedelta(days=back) for back in reversed(range(min(days, (last - first).days)))]
+    tests = [(features.where(F.col("day") <= F.lit(day)), day) for day in test_days]
+    for (known, day), (by_network, _) in zip(tests, fc.neural_forecasts(tests)):
+        found = (fc.baseline_forecast(known, day), by_network, fc.cluster_forecast(known, day))
         rows = known.where(F.col("day") == F.lit(day)).select(*SLOT_KEY, *fc.TARGETS)
         for name, preds in zip(FORECASTERS, found):
             rows = rows.join(preds.select(*SLOT_KEY, *[F.col(f"pred_{t}").alias(f"{name}_{t}") for t in fc.TARGETS]), SLOT_KEY)
@@ -160,9 +165,8 @@ def forecast_new_days(spark: SparkSession, folder: str, days: int = 5, out_path:
     """
     out_path = out_path or work_path(spark, "new-days")
     orders, districts = _inputs(spark, folder)
-    first, last = fc.order_day_range(orders)
-    frame = materialize(fc.profile_frame(ride_ops.district_slot_gap(orders, districts), districts, first, last, days),
-                        "profiles")
+    gaps, first, last = _slot_counts(orders, districts)
+    frame = materialize(fc.profile_frame(gaps, districts, first, last, days), "profiles")
     ahead = frame.where(F.col("day") > F.lit(last)).drop("demand", "supply")
     for target in ("demand", "supply"):
         fc.fit_profile_model(frame, target).write().overwrite().save(f"{out_path}/model_{target}")

@@ -101,3 +101,15 @@ def test_no_task_learns_from_a_whole_file(spark):
     orders = spark.range(0, 10_000, 1, 1).select(F.lit(1.0).alias("label"), *texts, *[F.col("id").cast("double").alias(c) for c in order_risk.NUMBERS])
     tasks = order_risk.dealt_out(orders, 500).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).head()
     assert tasks[0] == 10_000 and tasks[1] <= 600
+
+
+def test_orders_are_read_once_for_counts_and_days(spark, tmp_path):
+    rows = [("a", None, "d1", "2025-03-01 00:05:00"), ("a", "x", "d1", "2025-03-01 00:06:00"), ("b", None, "d2", "2025-03-04 12:00:00")]
+    orders = spark.createDataFrame(rows, "order_id string, driver_id string, start_district string, at string").selectExpr(
+        "order_id", "driver_id", "start_district", "to_date(at) AS day", "hour(at) * 6 + 1 AS slot")
+    orders.write.parquet(str(tmp_path / "orders"))
+    districts = spark.createDataFrame([("d1", "1")], "district_hash string, district_id string")
+    gaps, first, last = forecast._slot_counts(spark.read.parquet(str(tmp_path / "orders")), districts)
+    assert (str(first), str(last)) == ("2025-03-01", "2025-03-04")
+    assert {(r.district_hash, r.slot, r.demand, r.supply) for r in gaps.collect()} == {("d1", 1, 1, 1), ("d2", 73, 1, 0)}
+    assert not [f for f in gaps.inputFiles() if str(tmp_path / "orders") in f]

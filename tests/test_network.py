@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandkit.operators.network import Network, _passes, fit_network
+from demandkit.operators.network import Network, _passes, fit_network, fit_networks
 
 
 def test_gradient_equals_differences_of_the_error():
@@ -29,6 +29,20 @@ def test_learns_a_curve_and_repeats(spark, tmp_path):
     assert errors[0] < 0.1 and errors[1] < 0.1  # a constant forecast has 0.33 and 1.33
 
 
+def test_several_networks_learn_in_the_same_jobs(spark):
+    rows = spark.range(0, 300, numPartitions=2).select((F.col("id") / 300).alias("a"))
+    sets = [rows.select(F.array("a").alias("x"), F.array(F.col("a") * slope).alias("y")) for slope in (1.0, -2.0, 0.5)]
+    sets.insert(1, sets[0].limit(0))
+    spark.sparkContext.setJobGroup("side-by-side", "networks")
+    try:
+        together = fit_networks(sets, "x", "y", 1, 1, steps=10)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("side-by-side")) <= 10 + 3
+    for found, own in zip(together, sets):
+        assert np.array_equal(found.weights, fit_network(own, "x", "y", 1, 1, steps=10).weights)
+
+
 def test_without_rows_the_forecast_stays_zero(spark):
     none = spark.createDataFrame([], "x array<double>, y array<double>")
     network = fit_network(none, "x", "y", 2, 1)
