@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from demandkit.operators import features as feat
 from demandkit.plans import flights
 from tests.oracle import assert_same
 
@@ -97,8 +98,23 @@ def test_tune_holdout_picks_lowest(spark, sf001):
     assert [r for r in out if r["best"]][0]["rmse"] == min(r["rmse"] for r in out)
 
 
+def test_indicators_of_rows_without_a_code_are_zero(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("b", 2.0), ("c", None), ("d", 3.0), ("e", -1.0)], "id string, code double")
+    found = {r["id"]: r["v"] for r in rows.select("id", feat.one_hot_array("code", 3).alias("v")).collect()}
+    assert found == {"a": [1.0, 0.0, 0.0], "b": [0.0, 0.0, 1.0]} | dict.fromkeys("cde", [0.0, 0.0, 0.0])
+
+
+def test_indicators_of_a_column_with_nulls(spark):
+    rows = spark.createDataFrame([(1, "x"), (2, None), (3, "y"), (4, "y"), (4, "y")], "id int, region string")
+    coded = feat.one_hot_encode(rows, "region", ["id"])
+    assert sorted(map(tuple, coded.collect())) == [
+        (1, 1.0, [0.0, 1.0]), (2, None, [0.0, 0.0]), (3, 0.0, [1.0, 0.0]), (4, 0.0, [1.0, 0.0]), (4, 0.0, [1.0, 0.0])]
+    marked = feat.encode_by_metadata(feat.mark(rows, ["region"]))
+    assert sorted(map(tuple, marked.collect())) == [
+        (1, 1.0, [0.0, 1.0]), (3, 0.0, [1.0, 0.0]), (4, 0.0, [1.0, 0.0]), (4, 0.0, [1.0, 0.0])]
+
+
 def test_encode_by_metadata_rejects_bad_types(spark):
-    from demandkit.operators import features as feat
     df = spark.createDataFrame([([1],)], "a array<int>")
     with pytest.raises(TypeError):
         feat.encode_by_metadata(feat.mark(df, ["a"]))

@@ -40,6 +40,11 @@ def test_products_of_document_pairs_are_not_shuffled(spark, tiny):
     assert "Exchange" in text and "hashpartitioning(id1" not in text
 
 
+@pytest.mark.parametrize("job", [flights.encode_by_metadata, buyers.one_hot], ids=["encode_by_metadata", "one_hot"])
+def test_indicators_are_not_evaluated_cell_by_cell(spark, tiny, job):
+    assert "lambda" not in plan_text(job(spark, tiny))
+
+
 def test_one_batch_of_current_orders_is_read_without_a_shuffle(spark, tiny):
     assert "Exchange" not in plan_text(rides.upsert_current_orders(spark, tiny))
 
