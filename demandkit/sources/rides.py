@@ -54,13 +54,18 @@ def parse_price(price: Column | str = "price") -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
+def order_time(raw: DataFrame, time_col: str = "order_time") -> Column:
+    """The time named by ``time_col``, null when it is not valid; rows with a column ``order_ts`` were parsed before."""
+    return F.col("order_ts") if "order_ts" in raw.columns else parse_time(time_col)
+
+
 def with_order_time(raw: DataFrame, time_col: str = "order_time", legacy: bool = False) -> DataFrame:
     """Add ``order_ts`` (null when the text is not a valid time), ``day``, ``slot`` and ``time_slot``.
 
     ``legacy=True`` numbers slots the legacy way (see
     :func:`demandkit.functions.timeslots.legacy_slot_of`).
     """
-    ts = parse_time(time_col)
+    ts = order_time(raw, time_col)
     slot = legacy_slot_of if legacy else slot_of
     return (
         raw.withColumn("order_ts", ts)
@@ -109,7 +114,7 @@ def quarantine_orders(raw: DataFrame) -> DataFrame:
     """
     price = F.trim(F.col("price"))
     reason = (
-        F.when(parse_time("order_time").isNull(), F.lit("bad_time"))
+        F.when(order_time(raw).isNull(), F.lit("bad_time"))
         .when(price.isNotNull() & (price != "") & ~price.rlike(DECIMAL_PATTERN), F.lit("bad_price"))
     )
     return (

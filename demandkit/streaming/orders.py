@@ -59,8 +59,11 @@ def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
-    """Quarantine failing rows (one folder per batch, overwritten on replay) and merge the rest."""
-    batch = batch.persist()
+    """Quarantine failing rows (one folder per batch, overwritten on replay) and merge the rest.
+
+    Times are parsed once and kept with the batch, as every later pass needs them.
+    """
+    batch = batch.withColumn("order_ts", src.order_time(batch)).persist()
     src.quarantine_orders(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     merge_into_current(versions(batch), table_path, batch_id)
     batch.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -88,6 +89,38 @@ def test_gap_stream_small_batches_and_restart(spark, odd):
     assert_same(stream.read_gaps(spark, gaps), rides.DISTRICT_SLOT_GAP_SQL, odd)
 
 
+def test_order_times_of_a_batch_are_parsed_once(spark, tiny, tmp_path, monkeypatch):
+    plans, merge = [], stream.merge_into_current
+
+    def seen(deliveries, *args):
+        plans.append(deliveries._jdf.queryExecution().executedPlan().toString())
+        merge(deliveries, *args)
+
+    monkeypatch.setattr(stream, "merge_into_current", seen)
+    batch = spark.read.parquet(os.path.join(tiny, "ride_requests.parquet"))
+    stream.ingest_batch(spark, batch, 0, str(tmp_path / "t"), str(tmp_path / "q"))
+    later, kept, _ = plans[0].partition("InMemoryTableScan")
+    assert kept and "RLIKE" not in later
+
+
+def test_odd_rows_of_a_batch(spark, tmp_path):
+    # Orders made up for this test: without id, sent twice, and with missing or wrong times and prices.
+    sent = datetime.datetime(2025, 1, 2)
+    rows = [(order_id, None, "p", "a", "b", price, time, sent) for order_id, price, time in [
+        ("good", "1.5", "2025-01-01 00:10:00"), ("good", "1.5", "2025-01-01 00:10:00"), (None, "2", "2025-01-01 00:00:00"),
+        ("no time", "3", None), ("no such day", "4", "2025-02-30 00:00:00"), ("no price", None, "2025-01-01 00:20:00"),
+        ("bad price", "x", "2025-01-01 00:30:00")]]
+    batch = spark.createDataFrame(rows, stream.RAW_ORDER_SCHEMA)
+    stream.ingest_batch(spark, batch, 0, str(tmp_path / "t"), str(tmp_path / "q"))
+    current = {(r.order_id, r.price, r.slot) for r in read_current(spark, str(tmp_path / "t")).collect()}
+    assert current == {("good", 1.5, 2), (None, 2.0, 1), ("no price", None, 3), ("bad price", None, 4)}
+    failing = spark.read.parquet(str(tmp_path / "q/batch=0"))
+    assert failing.columns == [*rides.src.ORDER_COLUMNS, "reason"]
+    assert {(r.order_id, r.order_time, r.reason) for r in failing.collect()} == {
+        ("no time", None, "bad_time"), ("no such day", "2025-02-30 00:00:00", "bad_time"),
+        ("bad price", "2025-01-01 00:30:00", "bad_price")}
+
+
 def test_an_order_sent_again_with_another_time_stays_one_row(spark, tiny, tmp_path):
     # One order of the table, sent again in a later batch with a made-up order time.
     first = spark.read.parquet(os.path.join(tiny, "ride_requests.parquet")).where("order_time like '____-__-__ 0%'").limit(1)
